@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 # Relative slack on the prefix bound so rounding can only add candidates.
 _PREFIX_SLACK = 1e-9
 
@@ -42,16 +44,24 @@ def item_vector_norms(vectors: DataFrame) -> DataFrame:
 
 
 def _unit_entries(vectors: DataFrame) -> DataFrame:
-    """Non-zero entries with their unit weight and the item's norm."""
+    """Non-zero entries with their unit weight and the item's norm.
+
+    The entries feed both candidate generation and scoring, so they are
+    checkpointed once to the shared checkpoint folder: later stages read
+    them back instead of re-aggregating the links, and a lost executor does
+    not send the job back to the raw links.
+    """
     nz = vectors.where(F.col("weight") != 0)
     norms = item_vector_norms(nz).where(F.col("norm") > 0)
-    return nz.join(norms, "item_id").select(
+    entries = nz.join(norms, "item_id").select(
         "item_id",
         "tag_id",
         F.col("weight").cast("double").alias("weight"),
         (F.col("weight").cast("double") / F.col("norm")).alias("unit"),
         "norm",
     )
+    ensure_checkpoint_dir(entries.sparkSession)
+    return entries.checkpoint(eager=True)
 
 
 def _prefix_entries(entries: DataFrame, bound: float) -> DataFrame:
