@@ -44,3 +44,23 @@ def load_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews_load(spark, tables_dir).valid
+
+
+def film_ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star ratings set aside by the load, with their values and the reason."""
+    return film_ratings_load(spark, tables_dir).quarantine
+
+
+def film_list_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows whose id is not a 32-bit integer, as stored, with the reason."""
+    return film_list_load(spark, tables_dir).quarantine
+
+
+def rating_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating-log rows that failed a cast, as stored, with the reason."""
+    return rating_log_load(spark, tables_dir).quarantine
+
+
+def reviews_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled reviews whose label is not 0 or 1, as stored, with the reason."""
+    return reviews_load(spark, tables_dir).quarantine
