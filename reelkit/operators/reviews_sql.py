@@ -10,7 +10,7 @@ from ..functions.text import ENTITY_PATTERN, MARKUP_PATTERN, stop_tokens
 _STOPS = ", ".join(f"'{w}'" for w in stop_tokens())
 
 _REVIEWS = """
-  SELECT 'train' AS source, id, review FROM review_train WHERE sentiment IN (0, 1)
+  SELECT 'train' AS source, id, review FROM review_train
   UNION ALL
   SELECT 'test' AS source, id, review FROM review_test
 """
