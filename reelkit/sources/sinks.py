@@ -65,6 +65,11 @@ def write_report_csv(df: DataFrame, out_dir: str, name: str, order_by: list[Colu
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     fc.rename(source, jtarget, overwrite)
     fs.delete(jstaging, True)
+    # A local filesystem moves the part file's checksum sidecar along with it;
+    # the published report is the one file.
+    sidecar = jvm.org.apache.hadoop.fs.Path(jtarget.getParent(), f".{name}.csv.crc")
+    if fs.exists(sidecar):
+        fs.delete(sidecar, False)
     return target
 
 

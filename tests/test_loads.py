@@ -139,10 +139,7 @@ def test_report_csv_single_file_replaced(spark, scratch):
     out = os.path.join(scratch, "reports")
     for _ in range(2):
         sinks.write_report_csv(df, out, "numbers", [F.desc("n"), F.asc("title")])
-    assert os.listdir(out) == ["numbers.csv"] or sorted(os.listdir(out)) == [
-        ".numbers.csv.crc",
-        "numbers.csv",
-    ]
+    assert os.listdir(out) == ["numbers.csv"]
     lines = open(os.path.join(out, "numbers.csv")).read().splitlines()
     assert lines == [f"{i},t{i}" for i in range(99, -1, -1)]
 
