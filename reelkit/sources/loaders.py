@@ -40,13 +40,18 @@ class Load:
         """Publish valid and quarantined rows under ``out_dir`` in one pass.
 
         The result is one Parquet table partitioned by ``outcome``
-        (``valid`` or ``quarantine``), replacing any previous load there.
-        Columns that do not apply to an outcome are left null.
+        (``valid`` or ``quarantine``), replacing any previous load there.  The
+        original text columns (``raw_*``) are kept for quarantined rows only.
         """
+        rejected = F.col("reason").isNotNull()
+        cols = [
+            F.when(rejected, F.col(c)).alias(c) if c.startswith("raw_") else F.col(c)
+            for c in self.annotated.columns
+        ]
         (
-            self.annotated.withColumn(
-                "outcome",
-                F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")),
+            self.annotated.select(
+                *cols,
+                F.when(rejected, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
             )
             .write.mode("overwrite")
             .partitionBy("outcome")
