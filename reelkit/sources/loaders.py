@@ -3,7 +3,7 @@
 Each loader annotates every input row with a rejection ``reason`` (null for a
 valid row) in a single narrow pass, so the valid rows and the quarantined rows
 come from the same scan.  ``valid`` and ``quarantine`` are views of that one
-annotated frame, and ``write_load`` publishes both in one job, partitioned by
+annotated frame, and ``Load.write`` publishes both in one job, partitioned by
 outcome, so a load never reads its input twice.  Every input row lands in
 exactly one of the two outputs.
 """
