@@ -33,7 +33,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/reelkit-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def ensure_checkpoint_dir(spark: SparkSession, required: bool = True) -> None:
+    """Make ``DataFrame.checkpoint`` (and ML checkpoints) use the shared folder.
+
+    With ``required=False`` a session without a configured folder is left
+    as it is; the iterative ML solvers then simply do not checkpoint.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return
+    if not required and not spark.conf.get("spark.checkpoint.dir", None):
+        return
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
