@@ -149,3 +149,29 @@ def test_csv_parts_keep_every_row(spark, scratch):
     out = os.path.join(scratch, "parts")
     sinks.write_csv_parts(df, out)
     assert spark.read.schema("n INT, s STRING").csv(out).count() == 100
+
+
+def test_report_csv_text_verbatim(spark, scratch):
+    # Made-up titles with quotes, commas, blanks and accents.
+    titles = ['Say "Hi", Ann (1999)', " padded ", "Café, the (2001)", "", None]
+    df = spark.createDataFrame(
+        [(float(i), t) for i, t in enumerate(titles)], "rating DOUBLE, title STRING"
+    )
+    out = os.path.join(scratch, "verbatim")
+    sinks.write_report_csv(df, out, "report", [F.desc("rating")])
+    text = open(os.path.join(out, "report.csv"), encoding="utf-8").read()
+    assert '"Say ""Hi"", Ann (1999)"' in text
+    back = (
+        spark.read.schema("rating DOUBLE, title STRING")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(os.path.join(out, "report.csv"))
+        .collect()
+    )
+    got = {r["rating"]: r["title"] for r in back}
+    assert got[0.0] == 'Say "Hi", Ann (1999)'
+    assert got[1.0] == " padded "
+    assert got[2.0] == "Café, the (2001)"
+    assert [r["rating"] for r in back] == [4.0, 3.0, 2.0, 1.0, 0.0]
