@@ -130,14 +130,20 @@ def most_rated_by_users(ratings: DataFrame, items: DataFrame, k: int = 10) -> Da
     return top_counts_with_titles(rater_counts(ratings), items, k)
 
 
-def approx_raters_per_item(ratings: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct users per item.
-
-    With ``rsd=0.015`` each item keeps an 8,192-register sketch, giving a
-    standard error near 1.2 %.  Columns: ``item_id, raters``.
+def approx_raters_per_item(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of the distinct users per item.
+
+    Uses the Apache DataSketches HLL sketch (``hll_sketch_agg``): small
+    cardinalities are kept as lists of hashed coupons and counted nearly
+    exactly, large ones in 2^``lg_config_k`` registers (relative standard
+    error about 0.8 % at 14).  Sketches merge map-side, so a film with a
+    tenth of all ratings costs one sketch per task.  Columns: ``item_id,
+    raters``.
     """
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).cast("bigint").alias("raters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
+        .cast("bigint")
+        .alias("raters")
     )
 
 
