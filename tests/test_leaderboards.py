@@ -118,8 +118,9 @@ def test_distinct_ratings_rank_across_partitions(spark):
     assert [r[0] for r in got] == sorted((float(v) / 7 for v in range(500)), reverse=True)
 
 
-def test_approx_raters_within_error(spark):
-    folder = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_approx_raters_within_error(spark, scale):
+    folder = tables_dir(scale)
     exact = dict(duck("SELECT item_id, count(DISTINCT user_id) FROM film_ratings GROUP BY 1", folder))
     approx = dict(spark_rows(q.approx_raters_per_item(spark, folder)))
     assert set(approx) == set(exact)
