@@ -1,13 +1,16 @@
-"""Typed loads of the raw sources in a folder of tables, valid rows only.
+"""Typed loads of the raw sources in a folder of tables.
 
-The quarantined rows of each load are available from the same ``Load`` object
-(see ``reelkit.sources.loaders``); these functions return the valid side.
+``load_*`` publish the load (valid and quarantined rows, one Parquet table
+partitioned by outcome, in a fresh folder under the session's checkpoint
+folder, replacing nothing else) and return the published valid rows.  The
+``*_quarantine`` functions return the rows a load sets aside, with reasons.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import scratch_path
 from ..sources import loaders
 from ..sources.readers import read_table
 
@@ -30,20 +33,30 @@ def reviews_load(spark: SparkSession, tables_dir: str) -> loaders.Load:
     )
 
 
+def _publish(spark: SparkSession, load: loaders.Load, label: str) -> DataFrame:
+    out_dir = scratch_path(spark, label)
+    load.write(out_dir)
+    return loaders.published_valid(load, out_dir)
+
+
 def load_film_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return film_ratings_load(spark, tables_dir).valid
+    """Published half-star ratings: ``item_id, user_id, rating``."""
+    return _publish(spark, film_ratings_load(spark, tables_dir), "film-ratings-load")
 
 
 def load_film_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return film_list_load(spark, tables_dir).valid
+    """Published catalog rows with integer ids: ``item_id, title, genres``."""
+    return _publish(spark, film_list_load(spark, tables_dir), "film-list-load")
 
 
 def load_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rating_log_load(spark, tables_dir).valid
+    """Published typed rating-log rows: ``user_id, item_id, rating, ts``."""
+    return _publish(spark, rating_log_load(spark, tables_dir), "rating-log-load")
 
 
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reviews_load(spark, tables_dir).valid
+    """Published reviews of both sets: ``source, id, sentiment, review``."""
+    return _publish(spark, reviews_load(spark, tables_dir), "reviews-load")
 
 
 def film_ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
