@@ -4,6 +4,7 @@
         --tag-names in/tag_names --tag-links in/tag_links --out out/reports
     python -m reelkit recommender --film-list in/film_list --rating-log in/rating_log --out out/rec
     python -m reelkit sentiment --train in/review_train --test in/review_test --out out/sentiment
+    python -m reelkit load --kind rating_log --source in/rating_log --out out/rating_log
 
 The session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); set ``spark.checkpoint.dir`` to a shared folder.
@@ -53,6 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     t.add_argument("--depth", type=int, default=30)
     t.add_argument("--seed", type=int, default=42)
     t.add_argument("--format", default="tsv")
+    ld = sub.add_parser("load", help="typed load of one raw source, with quarantine")
+    ld.add_argument("--kind", required=True, choices=sorted(jobs.LOADS))
+    ld.add_argument("--source", required=True)
+    ld.add_argument("--out", required=True)
+    ld.add_argument("--format", default=None)
     return p
 
 
@@ -71,6 +77,8 @@ def main(argv=None) -> None:
             min_rec_score=args.min_rec_score, min_sim_score=args.min_sim_score,
             source_format=args.format,
         )
+    elif args.job == "load":
+        jobs.load_job(spark, args.kind, args.source, args.out, source_format=args.format)
     else:
         jobs.sentiment_job(
             spark, args.train, args.test, args.out, vocab_size=args.vocab_size,
