@@ -8,6 +8,6 @@ d AS (
   FROM v a JOIN v b ON a.tag_id = b.tag_id AND a.item_id <> b.item_id
   GROUP BY a.item_id, b.item_id
 )
-SELECT d.i AS item_id, d.j AS similar_id, d.dot / (na.norm * nb.norm) AS score
+SELECT d.i AS item_id, d.j AS similar_id, least(d.dot / (na.norm * nb.norm), 1.0) AS score
 FROM d JOIN n na ON na.item_id = d.i JOIN n nb ON nb.item_id = d.j
 WHERE na.norm > 0 AND nb.norm > 0 AND d.dot / (na.norm * nb.norm) > 0.6

@@ -102,7 +102,8 @@ def _score(candidates: DataFrame, entries: DataFrame, min_score: float) -> DataF
     scored = (
         candidates.join(va, "a")
         .join(vb, "b")
-        .select("a", "b", (dot / (F.col("na") * F.col("nb"))).alias("score"))
+        # Rounding can push the cosine of parallel vectors an ulp above 1.
+        .select("a", "b", F.least(dot / (F.col("na") * F.col("nb")), F.lit(1.0)).alias("score"))
         .where(F.col("score") > min_score)
     )
     both = F.explode(
