@@ -71,8 +71,15 @@ def _prefix_entries(entries: DataFrame, bound: float) -> DataFrame:
         Window.currentRow, Window.unboundedFollowing
     )
     limit = bound * bound * (1.0 - _PREFIX_SLACK)
+    # The candidate pairs grow far beyond the prefix entries they come from,
+    # and adaptive execution sizes partitions by the bytes it has seen: left
+    # to it, a small entry table would put the whole pair expansion into one
+    # task.  An explicit partition count by item keeps the window, the
+    # expansion and the de-duplication spread over the session's partitions.
+    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         entries.join(freq, "tag_id")
+        .repartition(parts, "item_id")
         .withColumn("rest", F.sum(F.col("unit") * F.col("unit")).over(suffix))
         .where(F.col("rest") > limit)
         .select("item_id", "tag_id")
