@@ -38,7 +38,7 @@ def test_random_strings_are_found_and_allowed_ones_are_not(make_docs):
         "see 123e4567-E89B-12d3-a456-426614174000 here",
         "a donaudampfschifffahrtsgesellschaftskapitaen sails",
         f"see EXAMPLE{MIXED} here",
-        "call 00441234567890123456789",
+        "call 0044-1234-5678-9012-3456-789",
     ]
     rows = sorted(find_secrets(make_docs(texts)).collect(), key=lambda r: r.doc_id)
     assert spans(rows[0]) == [("random_text", 4, 4 + len(MIXED))]
