@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.readers import read_table
-from . import byte_bpe, decontamination, quality_rules, secret_scan, sharding
+from . import (
+    byte_bpe,
+    decontamination,
+    lm_scoring,
+    ngram_join,
+    quality_rules,
+    secret_scan,
+    sharding,
+    substring_dedup,
+)
 
 BASE_KINDS = ("assign", "access", "hex")
 N_SHARDS = 16
@@ -105,3 +114,25 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         _sha256(F.array_join("hit_items", ",")).alias("items_sha256"),
         (F.size("hit_ranges") > 0).alias("contaminated"),
     )
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document whose word 4-grams are 85 % those of another."""
+    return ngram_join.group_by_ngrams(read_table(spark, tables_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer each document is to those labelled good than to the corpus."""
+    labels = read_table(spark, tables_dir, "labels")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = lm_scoring.score_by_target(docs.join(good, "doc_id", "left"), "is_good")
+    return scored.select("doc_id", "n_tokens", "loss_difference")
