@@ -106,28 +106,25 @@ def fit_loss_differences(
     return np.subtract(losses[1], losses[0], out=losses[1])
 
 
-def score_by_target(
-    docs: DataFrame, is_target: str, text: str = "text", strength: float = 50.0
-) -> DataFrame:
+def score(docs: DataFrame, differences: np.ndarray, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` and ``loss_difference``, in bits per token.
 
-    Both models are fitted on ``docs`` itself.  Negative scores mean that a text
-    is closer to the rows where ``is_target`` is true than to the corpus.  Null
-    and empty texts have no tokens and a null score.  Columns named like a
-    result are replaced.
+    ``differences`` comes from ``fit_loss_differences``.  Negative scores mean
+    that a text is closer to the target than to the corpus.  Null and empty
+    texts have no tokens and a null score.  Columns named like a result are
+    replaced.
     """
-    table = fit_loss_differences(docs, is_target, text, strength)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(differences)
 
     def scorer():
-        differences = shared.value
+        table = shared.value
 
-        def score(value: str | None) -> tuple:
+        def of(value: str | None) -> tuple:
             data = (value or "").encode()
             if not data:
                 return 0, None
-            return len(data), float(differences[trigrams(START + data)].mean(dtype=np.float64))
+            return len(data), float(table[trigrams(START + data)].mean(dtype=np.float64))
 
-        return score
+        return of
 
     return with_text_columns(docs, text, scorer, "n_tokens long, loss_difference double")

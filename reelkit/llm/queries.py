@@ -15,6 +15,7 @@ from ..sources.readers import read_table
 from . import (
     byte_bpe,
     decontamination,
+    line_dedup,
     lm_scoring,
     ngram_join,
     quality_rules,
@@ -134,5 +135,14 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = lm_scoring.score_by_target(docs.join(good, "doc_id", "left"), "is_good")
-    return scored.select("doc_id", "n_tokens", "loss_difference")
+    # Labels grow with the documents, so they are not broadcast at any size.
+    labelled = docs.join(good.hint("merge"), "doc_id", "left")
+    differences = lm_scoring.fit_loss_differences(labelled, "is_good")
+    return lm_scoring.score(docs, differences).drop("text")
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line count of every document, and the numbers of lines that repeat earlier ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = line_dedup.find_duplicate_lines(docs)
+    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")

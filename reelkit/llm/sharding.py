@@ -29,8 +29,9 @@ def number_rows(rows: DataFrame, buckets: int = 4096) -> DataFrame:
     are folded before the sort and unfolded after it, so no task sorts a large
     group of copies.
     """
-    columns = rows.columns
-    folded = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    names = rows.columns
+    columns = [f"c{i}" for i in range(len(names))]
+    folded = rows.toDF(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     folded = folded.withColumn("_hash", F.xxhash64(*columns)).withColumn(
         "_bucket", F.pmod("_hash", F.lit(buckets))
     )
@@ -62,7 +63,7 @@ def number_rows(rows: DataFrame, buckets: int = 4096) -> DataFrame:
         .withColumn("_block", F.explode(blocks))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), in_block - 1)))
         .select(
-            *columns,
+            *(F.col(c).alias(name) for c, name in zip(columns, names)),
             (F.col("_first") + F.col("_block") * COPY_BLOCK + F.col("_copy")).alias("row_number"),
             "row_count",
         )
@@ -99,15 +100,16 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     columns already named ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    columns = rows.columns
-    plain = rows.toDF(*(f"c{i}" for i in range(len(columns))))
-    numbered = number_rows(plain)
-    place = permuted(F.col("row_number"), F.col("row_count"), seed)
-    placed = numbered.withColumn("_place", place)
+    names = rows.columns
+    columns = [f"c{i}" for i in range(len(names))]
+    numbered = number_rows(rows.toDF(*columns))
+    placed = numbered.withColumn(
+        "place", permuted(F.col("row_number"), F.col("row_count"), seed)
+    )
     return placed.select(
-        *(F.col(f"c{i}").alias(name) for i, name in enumerate(columns)),
-        (F.col("_place") % n_shards).cast("int").alias("shard"),
-        F.expr(f"_place div {n_shards}").alias("slot"),
+        *(F.col(c).alias(name) for c, name in zip(columns, names)),
+        (F.col("place") % n_shards).cast("int").alias("shard"),
+        F.expr(f"place div {n_shards}").alias("slot"),
     )
 
 

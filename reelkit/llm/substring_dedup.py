@@ -7,6 +7,10 @@ period, that brings both onto the cover.  Two equal passages therefore share an
 equally hashed anchor inside them, wherever they start.  Only around anchors
 that occur twice are the full windows hashed and counted, which extends the
 anchors to the exact passages.
+
+Equal texts are folded first: copies are removed whole, and one of them stands
+for all when other texts are compared.  Folded texts get consecutive numbers,
+which keeps the many anchor and window rows short.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sharding import number_rows
+from .storage import checkpointed
 from .text_udf import with_text_columns
 from .word_windows import window_hashes, words
 
@@ -27,10 +33,11 @@ def _anchors(width: int):
     """A function that hashes a text's windows at the cover positions, in order."""
     length = width - PERIOD + 1
 
-    def of(text: str | None) -> tuple:
-        hashes = window_hashes(words(text), length)
+    def of(doc: dict) -> tuple:
+        hashes = window_hashes(words(doc["text"]), length)
         at = np.arange(len(hashes))
-        return (hashes[np.isin(at % PERIOD, COVER)].view(np.int64),)
+        # Anchors only propose places to look at, so 48 bits do.
+        return ((hashes[np.isin(at % PERIOD, COVER)] >> np.uint64(16)).view(np.int64),)
 
     return of
 
@@ -56,6 +63,8 @@ def _without(width: int):
 
     def of(doc: dict) -> tuple:
         tokens = words(doc["text"])
+        if doc["copied"] and len(tokens) >= width:
+            return len(tokens), len(tokens), ""
         if not doc["starts"]:
             return len(tokens), 0, b" ".join(tokens).decode()
         starts = np.asarray(doc["starts"], np.int64)
@@ -78,42 +87,61 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
 def remove_repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 35
 ) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
+    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` for every row of ``docs``.
 
     Every word covered by ``width`` consecutive words that also start anywhere
     else, in the same text or another, is removed; all occurrences go.  The
     rest is joined by single spaces.  Words are runs of characters other than
     ASCII white space; null and empty texts have none.  Repeated rows count as
-    occurrences of each other.  Ids may be null or repeated.  Columns named like
-    a result are replaced.
+    occurrences of each other.  Ids may be null or repeated and are only passed
+    on; other columns are left out.
 
     ``width`` must exceed the cover's period of 21 words.
     """
     if width <= PERIOD:
         raise ValueError(f"width must be over {PERIOD} words")
-    # Rows are told apart by id and text; equal rows have equal results.
-    key = ["_id", "_text_hash"]
-    keyed = docs.withColumns(
-        {"_id": F.xxhash64(doc_id), "_text_hash": F.xxhash64(text, F.lit(1))}
+    key = ["_hash", "_hash2"]
+    rows = docs.select(
+        F.col(doc_id).alias("doc_id"),
+        F.col(text).alias("text"),
+        F.xxhash64(text).alias("_hash"),
+        F.xxhash64(text, F.lit(2)).alias("_hash2"),
+    )
+    folded = rows.groupBy(*key).agg(
+        F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied")
     )
-    texts = keyed.select(*key, F.col(text).alias("text"))
-    by_doc = texts.repartition(*key)
+    numbers = checkpointed(number_rows(rows.select(*key).distinct()).drop("row_count"))
 
-    anchors = with_text_columns(texts, "text", lambda: _anchors(width), "anchors array<long>")
-    anchors = anchors.select(*key, F.posexplode("anchors").alias("number", "anchor"))
-    shared = _repeated(anchors, "anchor").groupBy(*key).agg(F.collect_set("number").alias("anchors"))
+    def texts(found: DataFrame, *columns: str) -> DataFrame:
+        """Folded texts with what was found for their numbers, in one struct ``doc``.
+
+        Every use takes the same columns of ``folded``, so they are shuffled once.
+        """
+        return folded.join(found, key, "left").select(
+            *key, *found.drop(*key, *columns).columns, F.struct("text", "copied", *columns).alias("doc")
+        )
+
+    anchors = with_text_columns(texts(numbers), "doc", lambda: _anchors(width), "anchors array<long>")
+    anchors = anchors.select("row_number", F.posexplode("anchors").alias("number", "anchor"))
+    shared = _repeated(anchors, "anchor").groupBy("row_number")
+    shared = numbers.join(shared.agg(F.collect_list("number").alias("anchors")), "row_number")
 
-    around = by_doc.join(shared, key).select(*key, F.struct("text", "anchors").alias("doc"))
     around = with_text_columns(
-        around, "doc", lambda: _windows_around(width), "starts array<long>, windows array<long>"
+        texts(shared, "anchors").where("doc.anchors is not null"),
+        "doc",
+        lambda: _windows_around(width),
+        "starts array<long>, windows array<long>",
+    ).select("row_number", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
+    windows = around.select("row_number", F.col("w.starts").cast("int").alias("start"), "w.windows")
+    repeated = _repeated(windows, "windows").groupBy("row_number")
+    repeated = numbers.join(repeated.agg(F.collect_list("start").alias("starts")), "row_number")
+
+    cut = with_text_columns(
+        texts(repeated, "starts"),
+        "doc",
+        lambda: _without(width),
+        "n_words long, n_removed long, kept_text string",
     )
-    windows = around.select(*key, F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-    windows = windows.select(*key, "w.starts", F.col("w.windows").alias("window"))
-    repeated = _repeated(windows, "window").groupBy(*key).agg(F.collect_set("starts").alias("_starts"))
-
-    cut = keyed.join(repeated, key, "left").withColumn(
-        "_doc", F.struct(F.col(text).alias("text"), F.col("_starts").alias("starts"))
+    return rows.select("doc_id", *key).join(cut, key).select(
+        "doc_id", "n_words", "n_removed", "kept_text"
     )
-    return with_text_columns(
-        cut, "_doc", lambda: _without(width), "n_words long, n_removed long, kept_text string"
-    ).drop("_doc", "_starts", *key)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelkit.llm.lm_scoring import fit_loss_differences, score_by_target
+from reelkit.llm.lm_scoring import fit_loss_differences, score
 
 
 def sentence(rng, syllables):
@@ -19,14 +19,17 @@ def test_held_out_texts_are_told_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
     # Half of the good texts carry no label and are held out.
     docs = docs.withColumn("label", F.when(F.col("doc_id") < 200, F.col("good")))
-    scored = score_by_target(docs, "label").where("doc_id >= 200").collect()
+    scored = score(docs, fit_loss_differences(docs, "label")).where("doc_id >= 200").collect()
     assert sum((r.loss_difference < 0) == r.good for r in scored) >= 0.99 * len(scored)
 
 
-def plain_loss(texts, strength, scale=1.0):
+def plain_loss(kinds, strength, scale=1.0):
     """Loss of a byte after two others, from counts kept in dictionaries."""
-    data = b"".join(b"\0\0" + text.encode() for text in texts)
-    counts = [Counter(data[i - order : i + 1] for i in range(2, len(data))) for order in range(3)]
+    runs = [b"".join(b"\0\0" + text.encode() for text in texts) for texts in kinds]
+    counts = [
+        Counter(run[i - order : i + 1] for run in runs for i in range(2, len(run)))
+        for order in range(3)
+    ]
 
     def seen(order, context):
         return scale * sum(n for gram, n in counts[order].items() if gram[:order] == context)
@@ -38,25 +41,25 @@ def plain_loss(texts, strength, scale=1.0):
             p = (scale * counts[order][part] + strength * p) / (seen(order, part[:-1]) + strength)
         return -math.log2(p)
 
-    return loss, len(data) - 2
+    return loss, sum(len(run) - 2 for run in runs)
 
 
 def test_differences_match_plain_counts(make_docs):
     texts = ["abcabd é", "abab", "the cat", "a tab"]
-    docs = make_docs([*texts, None, ""]).withColumn("wanted", F.col("doc_id") < 1)
+    docs = make_docs([*texts, None, ""]).coalesce(1).withColumn("wanted", F.col("doc_id") < 1)
     table = fit_loss_differences(docs, "wanted", strength=2.0)
-    target, seen = plain_loss(texts[:1], 2.0)
-    # Texts of the two kinds are counted apart.
-    rest = sum(len(t.encode()) + 2 for t in texts[1:]) - 2
-    corpus, _ = plain_loss(texts, 2.0, seen / (seen + rest))
+    target, n_target = plain_loss([texts[:1]], 2.0)
+    _, n_all = plain_loss([texts[:1], texts[1:]], 2.0)
+    corpus, _ = plain_loss([texts[:1], texts[1:]], 2.0, n_target / n_all)
     for gram in (b"abc", b"abd", b"the", b"zzz"):
-        assert table[int.from_bytes(gram)] == pytest.approx(target(gram) - corpus(gram), abs=0.05)
+        assert table[int.from_bytes(gram)] == pytest.approx(target(gram) - corpus(gram), abs=1e-4)
 
 
 def test_null_empty_and_unlabelled(make_docs, odd_texts):
     docs = make_docs(odd_texts, n_tokens="old").withColumn("wanted", F.lit(None).cast("boolean"))
-    rows = score_by_target(docs, "wanted").collect()
+    rows = score(docs, fit_loss_differences(docs, "wanted")).collect()
     for r in rows:
         assert r.n_tokens == len((r.text or "").encode())
         assert r.loss_difference == (pytest.approx(0, abs=1e-5) if r.text else None)
-    assert score_by_target(docs.limit(0), "wanted").count() == 0
+    empty = docs.limit(0)
+    assert score(empty, fit_loss_differences(empty, "wanted")).count() == 0
