@@ -16,7 +16,7 @@ which keeps the many anchor and window rows short.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .sharding import number_rows
@@ -24,6 +24,8 @@ from .storage import checkpointed
 from .text_udf import with_text_columns
 from .word_windows import window_hashes, words
 
+#: A place in the corpus is one integer: a text's number, then this many bits for the word.
+PLACE_BITS = 28
 PERIOD = 21
 #: Every difference modulo the period occurs between two of these.
 COVER = (0, 1, 4, 14, 16)
@@ -78,10 +80,18 @@ def _without(width: int):
     return of
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs more than once."""
+def _place(number: str) -> Column:
+    return (F.shiftleft("row_number", PLACE_BITS) + F.col(number)).alias("place")
+
+
+def _repeated(rows: DataFrame, key: str, found: str) -> DataFrame:
+    """For each text number, the ``found`` places at which a ``key`` occurs more than once."""
     often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-    return rows.join(often, key)
+    return (
+        rows.join(often, key)
+        .groupBy(F.shiftright("place", PLACE_BITS).alias("row_number"))
+        .agg(F.collect_list(F.col("place").bitwiseAND(2**PLACE_BITS - 1)).alias(found))
+    )
 
 
 def remove_repeated_passages(
@@ -123,8 +133,8 @@ def remove_repeated_passages(
 
     anchors = with_text_columns(texts(numbers), "doc", lambda: _anchors(width), "anchors array<long>")
     anchors = anchors.select("row_number", F.posexplode("anchors").alias("number", "anchor"))
-    shared = _repeated(anchors, "anchor").groupBy("row_number")
-    shared = numbers.join(shared.agg(F.collect_list("number").alias("anchors")), "row_number")
+    shared = _repeated(anchors.select("anchor", _place("number")), "anchor", "anchors")
+    shared = numbers.join(shared, "row_number")
 
     around = with_text_columns(
         texts(shared, "anchors").where("doc.anchors is not null"),
@@ -132,16 +142,11 @@ def remove_repeated_passages(
         lambda: _windows_around(width),
         "starts array<long>, windows array<long>",
     ).select("row_number", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-    windows = around.select("row_number", F.col("w.starts").cast("int").alias("start"), "w.windows")
-    repeated = _repeated(windows, "windows").groupBy("row_number")
-    repeated = numbers.join(repeated.agg(F.collect_list("start").alias("starts")), "row_number")
-
-    cut = with_text_columns(
-        texts(repeated, "starts"),
-        "doc",
-        lambda: _without(width),
-        "n_words long, n_removed long, kept_text string",
-    )
-    return rows.select("doc_id", *key).join(cut, key).select(
-        "doc_id", "n_words", "n_removed", "kept_text"
-    )
+    windows = around.select("row_number", "w.*").select("windows", _place("starts"))
+    repeated = numbers.join(_repeated(windows, "windows", "starts"), "row_number")
+
+    # Python follows the last join, as its output counts as dealt out anew.
+    cut = rows.select("doc_id", *key).join(texts(repeated, "starts"), key)
+    return with_text_columns(
+        cut, "doc", lambda: _without(width), "n_words long, n_removed long, kept_text string"
+    ).select("doc_id", "n_words", "n_removed", "kept_text")
