@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 
 def dense_rank_desc(values: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
     """Dense rank of the distinct non-null values of ``col``, 1 for the largest.
@@ -37,6 +39,10 @@ def dense_rank_desc(values: DataFrame, col: str, rank_col: str = "rank") -> Data
             (F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33) + 1).alias("_pos"),
         )
     )
+    # The borders of the ranges are sampled, so positions and counts must come
+    # from one and the same partitioning.
+    ensure_checkpoint_dir(spark)
+    ordered = ordered.checkpoint()
     # One row per partition: how many values precede it in the global order.
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -82,15 +82,25 @@ def _prefix_entries(entries: DataFrame, bound: float) -> DataFrame:
         .repartition(parts, "item_id")
         .withColumn("rest", F.sum(F.col("unit") * F.col("unit")).over(suffix))
         .where(F.col("rest") > limit)
-        .select("item_id", "tag_id")
+        .select("item_id", "tag_id", "rest")
     )
 
 
-def _candidates(prefix: DataFrame) -> DataFrame:
-    """Distinct item pairs ``a < b`` that share a prefix tag."""
-    left = prefix.select(F.col("item_id").alias("a"), "tag_id")
-    right = prefix.select(F.col("item_id").alias("b"), "tag_id")
-    return left.join(right, "tag_id").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+def _candidates(prefix: DataFrame, bound: float) -> DataFrame:
+    """Distinct item pairs ``a < b`` that share a prefix tag and can reach cosine ``bound``.
+
+    From the first shared tag on, the cosine is at most the product of the
+    lengths of what is left of both vectors.
+    """
+    left = prefix.select(F.col("item_id").alias("a"), "tag_id", F.col("rest").alias("rest_a"))
+    right = prefix.select(F.col("item_id").alias("b"), "tag_id", F.col("rest").alias("rest_b"))
+    reachable = F.col("rest_a") * F.col("rest_b") > bound * bound * (1.0 - _PREFIX_SLACK)
+    return (
+        left.join(right, "tag_id")
+        .where((F.col("a") < F.col("b")) & reachable)
+        .select("a", "b")
+        .distinct()
+    )
 
 
 def _score(candidates: DataFrame, entries: DataFrame, min_score: float) -> DataFrame:
@@ -134,24 +144,25 @@ def similar_items_by_tags(vectors: DataFrame, min_score: float = 0.6) -> DataFra
     if min_score < 0:
         raise ValueError("prefix filtering needs a non-negative threshold")
     entries = _unit_entries(vectors)
-    return _score(_candidates(_prefix_entries(entries, min_score)), entries, min_score)
+    return _score(_candidates(_prefix_entries(entries, min_score), min_score), entries, min_score)
 
 
 def approx_similar_items_by_tags(
-    vectors: DataFrame, min_score: float = 0.6, index_bound: float = 0.63
+    vectors: DataFrame, min_score: float = 0.6, index_bound: float | None = None
 ) -> DataFrame:
-    """Similar pairs found with a shorter prefix: cheaper, may miss some.
+    """Similar pairs from an index that may be cut shorter than the threshold needs.
 
-    Prefixes are cut at ``index_bound`` instead of ``min_score``, so fewer tags
-    are indexed and fewer candidates scored.  Every pair above
+    By default the index follows ``min_score`` and no pair is missed.  With a
+    higher ``index_bound`` fewer tags are indexed and fewer candidates scored,
+    at a loss that depends on the data.  Every pair above
     ``index_bound`` is still found; a pair between the two bounds is found
     when the items share a tag in both shortened prefixes.  Every returned
     pair is scored exactly and is a true pair above ``min_score``.
     Columns: ``item_id, similar_id, score``.
     """
     entries = _unit_entries(vectors)
-    bound = max(min_score, index_bound)
-    return _score(_candidates(_prefix_entries(entries, bound)), entries, min_score)
+    bound = max(min_score, index_bound or min_score)
+    return _score(_candidates(_prefix_entries(entries, bound), bound), entries, min_score)
 
 
 def neighbour_lists(pairs: DataFrame) -> DataFrame:

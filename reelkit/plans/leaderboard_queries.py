@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import leaderboards as lb
-from ..sources.loaders import load_film_ratings
 from ..sources.readers import read_table
 
 
@@ -94,8 +93,3 @@ def tag_max_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.tag_max_rating(
         _links(spark, tables_dir), _tags(spark, tables_dir), _items(spark, tables_dir)
     )
-
-
-def valid_film_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Star ratings that are one of the ten half-star values."""
-    return load_film_ratings(_ratings(spark, tables_dir)).valid

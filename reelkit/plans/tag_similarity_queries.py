@@ -28,9 +28,9 @@ def similar_items_by_tags(spark: SparkSession, tables_dir: str, min_score=0.6) -
 
 
 def approx_similar_items_by_tags(
-    spark: SparkSession, tables_dir: str, min_score=0.6, index_bound=0.63
+    spark: SparkSession, tables_dir: str, min_score=0.6, index_bound=None
 ) -> DataFrame:
-    """A cheaper subset of the tag-vector pairs, every score exact."""
+    """Tag-vector pairs from an index that may be cut short; every score exact."""
     return ts.approx_similar_items_by_tags(_vectors(spark, tables_dir), min_score, index_bound)
 
 

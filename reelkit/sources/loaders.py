@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import decimal_or_null, int32_or_null, is_half_star
 
@@ -61,20 +62,12 @@ class Load:
 
 def published_valid(load: Load, out_dir: str) -> DataFrame:
     """Valid rows of a load published with ``Load.write`` under ``out_dir``."""
-    spark = load.annotated.sparkSession
-    table = spark.read.parquet(out_dir)
+    # A load without rows leaves no file to infer a schema from.
+    schema = T.StructType([*load.annotated.schema, T.StructField("outcome", T.StringType())])
+    table = load.annotated.sparkSession.read.schema(schema).parquet(out_dir)
     return table.where(F.col("outcome") == "valid").select(*load.valid_columns)
 
 
-def published_quarantine(load: Load, out_dir: str) -> DataFrame:
-    """Quarantined rows of a load published with ``Load.write`` under ``out_dir``."""
-    spark = load.annotated.sparkSession
-    table = spark.read.parquet(out_dir)
-    return table.where(F.col("outcome") == "quarantine").select(
-        *load.quarantine_columns, "reason"
-    )
-
-
 def _reason(*checks) -> F.Column:
     """Join the messages of failed checks; null when every check passed."""
     text = F.concat_ws("; ", *[F.when(bad, F.lit(msg)) for bad, msg in checks])

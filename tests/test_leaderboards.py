@@ -6,6 +6,7 @@ from importlib import resources
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from reelkit.operators import leaderboards as lb
 from reelkit.plans import leaderboard_queries as q
@@ -118,6 +119,17 @@ def test_distinct_ratings_rank_across_partitions(spark):
     assert [r[0] for r in got] == sorted((float(v) / 7 for v in range(500)), reverse=True)
 
 
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        values = spark.range(200_000).select((F.col("id") / 7).alias("avg_rating"))
+        ranked = lb.distinct_ratings(values)
+        wrong = ranked.where(F.col("rank") != 200_000 - F.round(F.col("rating") * 7))
+        assert (ranked.count(), wrong.count()) == (200_000, 0)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_approx_raters_within_error(spark, scale):
     folder = tables_dir(scale)
