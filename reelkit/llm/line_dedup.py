@@ -1,71 +1,165 @@
 """Near-duplicate lines, found by MinHash and removed but for one of each group.
 
-A line is the set of its character shingles.  The smallest shingle hashes are
-its sketch; under each of several permutations of the hashes, the first few of
-the sketch make a band.  All lines of a band are compared exactly with its first
-and its last one, and union-find joins the pairs that pass to groups.
-Only the earliest line of a group stays.
-
-Everything runs as DataFrame functions: no row leaves the JVM.
+A line is the set of its character shingles.  Its signature holds the smallest
+shingle hash under each of several permutations; a few of these make a band.
+Lines are sorted by band, and each is compared exactly with the one before it
+and with the first of the band.  Union-find joins the pairs that pass to groups,
+and only the earliest line of a group stays.
+
+Shingles are hashed with NumPy, many lines at a time; Spark does all sorting,
+grouping and joining.  The sort deals out ranges of bands and keys, so a band that
+very many lines share is spread over tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import checkpointed
+from .word_windows import BASE
 
-#: Characters of a shingle, hashes of a sketch, and hashes that make a band.
-SHINGLE, SKETCH, BAND_ROWS = 8, 32, 3
-#: One permutation of the hashes for each band.
-PERMUTATIONS = tuple((i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 9))
+#: Characters of a shingle (a power of two), bands of a line, and minima that make a band.
+SHINGLE, BANDS, BAND_ROWS = 8, 8, 3
+#: Characters hashed at a time, unless a single line has more.
+CHUNK = 1 << 18
+#: Stands between lines; a noncharacter, which texts do not hold.
+GAP = "\U0010ffff" * SHINGLE
 
+_random = np.random.default_rng(8)
+FACTORS = _random.integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+TERMS = _random.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32)
+BAND_SCALE = np.cumprod(np.full(BAND_ROWS, BASE, np.uint64))
 
-def _given(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
-    return F.transform(F.array(value), then)[0]
 
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows over ``lines``, and where each line's shingles start and end.
 
-def shingle_hashes(line: Column) -> Column:
-    """Hashes of all shingles of ``line``; a shorter line is one shingle."""
-    starts = F.sequence(F.lit(0), F.greatest(F.length(line) - SHINGLE, F.lit(0)))
-    # With four bytes to a character, a shingle is cut out without counting characters.
-    return _given(
-        F.encode(line, "UTF-32"),
-        lambda code: F.transform(
-            starts, lambda i: F.xxhash64(F.substring(code, i * 4 + 1, F.lit(4 * SHINGLE)))
-        ),
-    )
+    A line shorter than a shingle is one shingle.  Windows between an end and
+    the next start reach over the end of a line and count for nothing.
+    """
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    starts = np.cumsum(sizes + len(GAP)) - sizes - len(GAP)
+    text = GAP.join([*lines, "\0"])
+    hashes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    width = 1
+    while width < SHINGLE:
+        scale = np.uint64(pow(BASE, width, 1 << 64))
+        hashes = hashes[:-width] * scale + hashes[width:]
+        width *= 2
+    return hashes, starts, starts + np.maximum(sizes - SHINGLE + 1, 1)
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row for each line, with a key for each band; similar lines share some of them."""
+    hashes, starts, ends = shingle_hashes(lines)
+    short = ((hashes * np.uint64(BASE)) >> np.uint64(32)).astype(np.uint32)
+    edges = np.stack([starts, ends], axis=1).ravel()
+    least = np.empty((len(lines), len(FACTORS)), np.uint64)
+    for i, (factor, term) in enumerate(zip(FACTORS, TERMS, strict=True)):
+        least[:, i] = np.minimum.reduceat(short * factor + term, edges)[::2]
+    bands = (least.reshape(-1, BANDS, BAND_ROWS) * BAND_SCALE).sum(axis=2, dtype=np.uint64)
+    return (bands * np.uint64(BASE) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def _chunks(lines: list[str]) -> Iterator[list[str]]:
+    """``lines`` in order, cut into lists of bounded length in characters."""
+    chunk, size = [], 0
+    for line in lines:
+        if chunk and size + len(line) > CHUNK:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(line)
+        size += len(line) + len(GAP)
+    if chunk:
+        yield chunk
+
+
+def _bands(line: Column) -> Column:
+    def of(lines: pa.Array) -> pa.Array:
+        keys = [band_keys(chunk).ravel() for chunk in _chunks(lines.to_pylist())]
+        flat = np.concatenate([np.empty(0, np.int64), *keys])
+        return pa.ListArray.from_arrays(
+            pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), pa.array(flat)
+        )
+
+    return F.arrow_udf(of, "array<long>")(line)
 
 
-def bands(line: Column) -> Column:
-    """One key for each permutation; similar lines share some of them."""
-    smallest = F.slice(F.sort_array(shingle_hashes(line)), 1, 2 * SKETCH)
-    return _given(
-        F.slice(F.array_distinct(smallest), 1, SKETCH),
-        lambda sketch: F.transform(
-            F.array(*map(F.lit, PERMUTATIONS)),
-            lambda p: F.xxhash64(
-                p, F.slice(F.sort_array(F.transform(sketch, lambda h: h.bitwiseXOR(p))), 1, BAND_ROWS)
-            ),
-        ),
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of keys to compare, from rows of ``band`` and ``key`` in that order.
+
+    A band may go on in another task, so the first key of a task's first and of
+    its last band are given too, with the band and without a partner.
+    """
+
+    def rows(key, other, band) -> pa.RecordBatch:
+        columns = [pa.array(c, pa.int64()) for c in (key, other, band)]
+        return pa.RecordBatch.from_arrays(columns, ["key", "other", "band"])
+
+    # The band at hand, with its first and its latest key.
+    band = first = last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        bands, keys = batch.column("band").to_numpy(), batch.column("key").to_numpy()
+        if band is None:
+            band, first, last = bands[0], keys[0], keys[0]
+            yield rows([first], [None], [band])
+        bands = np.concatenate([[band, band], bands])
+        keys = np.concatenate([[first, last], keys])
+        begins = np.concatenate([[True], bands[1:] != bands[:-1]])
+        firsts = keys[np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
+        before = np.where(begins, keys, np.roll(keys, 1))
+        for partners in (firsts, before):
+            differ = keys != partners
+            yield rows(keys[differ], partners[differ], np.full(differ.sum(), None))
+        band, first, last = bands[-1], firsts[-1], keys[-1]
+    if band is not None:
+        yield rows([first], [None], [band])
+
+
+def _candidate_pairs(banded: DataFrame) -> DataFrame:
+    """Distinct pairs ``key`` > ``other`` of lines that share a ``band``."""
+    found = checkpointed(
+        banded.repartitionByRange("band", "key")
+        .sortWithinPartitions("band", "key")
+        .mapInArrow(_neighbours, "key long, other long, band long")
+    )
+    # Two rows a task at most: they link the parts of a band that several tasks hold.
+    ends = found.where("band is not null").select("band", "key")
+    least = ends.groupBy("band").agg(F.min("key").alias("other"))
+    pairs = found.where("band is null").select("key", "other")
+    return (
+        pairs.unionByName(ends.join(least, "band").select("key", "other"))
+        .select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other"))
+        .where("key > other")
+        .distinct()
     )
 
 
-def _similar(a: str, b: str, similarity: float) -> Column:
+def similar(a: str, b: str, similarity: float) -> bool:
     """Whether the shingle sets of two lines have at least this Jaccard similarity."""
-    sets = F.struct(
-        F.array_distinct(shingle_hashes(F.col(a))).alias("a"),
-        F.array_distinct(shingle_hashes(F.col(b))).alias("b"),
-    )
+    hashes, starts, ends = shingle_hashes([a, b])
+    first, second = (np.unique(hashes[i:j]) for i, j in zip(starts, ends, strict=True))
+    least, most = sorted((len(first), len(second)))
+    if least < similarity * most:
+        return False
+    both = len(np.intersect1d(first, second, assume_unique=True))
+    return both >= similarity * (least + most - both)
 
-    def verdict(s: Column) -> Column:
-        both = F.size(F.array_intersect(s["a"], s["b"]))
-        return both >= similarity * (F.size(s["a"]) + F.size(s["b"]) - both)
 
-    return _given(sets, verdict)
+def _similar(a: str, b: str, similarity: float) -> Column:
+    def of(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = zip(left, right, strict=True)
+        return pa.array([similar(x.as_py(), y.as_py(), similarity) for x, y in pairs], pa.bool_())
+
+    return F.arrow_udf(of, "boolean")(a, b)
 
 
 def find_duplicate_lines(
@@ -89,25 +183,8 @@ def find_duplicate_lines(
     )
     place = F.struct("doc_id", "text_hash", "number")
     keyed = lines.select(F.xxhash64("line").alias("key"), place.alias("place"), "line")
-    folded = checkpointed(
-        keyed.select("key", "place", bands(F.col("line")).alias("bands"))
-        .groupBy("key")
-        .agg(
-            F.min("place").alias("place"),
-            F.count(F.lit(1)).alias("copies"),
-            F.first("bands").alias("bands"),
-        )
-    )
-
-    banded = folded.select("key", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    pairs = checkpointed(
-        banded.join(ends.where("first < last"), "band")
-        .select("key", F.explode(F.array("first", "last")).alias("end"))
-        .select(F.greatest("key", "end").alias("key"), F.least("key", "end").alias("other"))
-        .where("key > other")
-        .distinct()
-    )
+    banded = keyed.select("key", F.explode(_bands(F.col("line"))).alias("band"))
+    pairs = checkpointed(_candidate_pairs(banded))
     involved = pairs.select("key").unionByName(pairs.select(F.col("other").alias("key"))).distinct()
     content = keyed.select("key", "line").join(involved, "key").groupBy("key").agg(F.first("line").alias("line"))
     compared = pairs.join(content, "key").join(
@@ -116,7 +193,8 @@ def find_duplicate_lines(
     links = compared.where(_similar("line", "other_line", similarity))
     groups = connected_components(links, "key", "other").withColumnRenamed("node", "key")
 
-    grouped = folded.select("key", "place", "copies").join(groups, "key", "left")
+    folded = keyed.groupBy("key").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
+    grouped = folded.join(groups, "key", "left")
     kept = grouped.where("component is not null").groupBy("component").agg(F.min("place").alias("kept"))
     repeated = (
         grouped.join(kept, "component", "left")

@@ -2,7 +2,15 @@ import random
 
 from pyspark.sql import functions as F
 
-from reelkit.llm.line_dedup import SHINGLE, find_duplicate_lines, without_lines
+from reelkit.llm.line_dedup import (
+    CHUNK,
+    SHINGLE,
+    _candidate_pairs,
+    band_keys,
+    find_duplicate_lines,
+    similar,
+    without_lines,
+)
 
 
 def shingles(line):
@@ -80,6 +88,33 @@ def test_repeated_and_null_ids_and_empty_table(spark, make_docs):
     assert find_duplicate_lines(make_docs([])).count() == 0
 
 
-def test_no_python_in_the_plan(make_docs):
-    plan = find_duplicate_lines(make_docs(["a\nb"]))._jdf.queryExecution().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+def test_lines_hashed_together_or_alone_have_the_same_bands():
+    rng = random.Random(3)
+    lines = ["", "a", "b", "東京", "x" * (CHUNK + 9), *("".join(rng.choices("abc é", k=k)) for k in range(40))]
+    together = band_keys(lines)
+    for line, keys in zip(lines, together, strict=True):
+        assert (band_keys([line])[0] == keys).all()
+    assert (together[1] != together[2]).all()
+
+
+def test_similarity_is_that_of_the_shingle_sets():
+    rng = random.Random(4)
+    verdicts = set()
+    for _ in range(300):
+        a = "".join(rng.choices("abcdé ", k=rng.choice([3, 8, 90, 150])))
+        b = changed(rng, a, rng.randrange(3))
+        x, y = shingles(a), shingles(b)
+        verdicts.add(similar(a, b, 0.8))
+        assert similar(a, b, 0.8) == (5 * len(x & y) >= 4 * len(x | y))
+    assert verdicts == {True, False}
+
+
+def test_a_band_over_several_tasks_stays_linked(spark):
+    rows = [(7, key) for key in range(500)] + [(8, 3), (8, 3), (9, 4), (9, 900)]
+    banded = spark.createDataFrame(rows, "band long, key long")
+    pairs = {tuple(r) for r in _candidate_pairs(banded).collect()}
+    assert (900, 4) in pairs and all(b < a for a, b in pairs)
+    reached = {0}
+    while more := {x for pair in pairs for x in pair if reached & set(pair)} - reached:
+        reached |= more
+    assert reached >= set(range(500))
