@@ -13,7 +13,7 @@ very many lines share is spread over tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,22 +67,23 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return (bands * np.uint64(BASE) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _chunks(lines: list[str]) -> Iterator[list[str]]:
-    """``lines`` in order, cut into lists of bounded length in characters."""
+def _chunks(rows: Iterable[tuple[str, ...]]) -> Iterator[list[str]]:
+    """The lines of ``rows`` in order, cut between rows into lists of bounded length."""
     chunk, size = [], 0
-    for line in lines:
-        if chunk and size + len(line) > CHUNK:
+    for lines in rows:
+        more = sum(map(len, lines)) + len(GAP) * len(lines)
+        if chunk and size + more > CHUNK:
             yield chunk
             chunk, size = [], 0
-        chunk.append(line)
-        size += len(line) + len(GAP)
+        chunk += lines
+        size += more
     if chunk:
         yield chunk
 
 
 def _bands(line: Column) -> Column:
     def of(lines: pa.Array) -> pa.Array:
-        keys = [band_keys(chunk).ravel() for chunk in _chunks(lines.to_pylist())]
+        keys = [band_keys(chunk).ravel() for chunk in _chunks(zip(lines.to_pylist()))]
         flat = np.concatenate([np.empty(0, np.int64), *keys])
         return pa.ListArray.from_arrays(
             pa.array(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32)), pa.array(flat)
@@ -143,21 +144,31 @@ def _candidate_pairs(banded: DataFrame) -> DataFrame:
     )
 
 
-def similar(a: str, b: str, similarity: float) -> bool:
-    """Whether the shingle sets of two lines have at least this Jaccard similarity."""
-    hashes, starts, ends = shingle_hashes([a, b])
-    first, second = (np.unique(hashes[i:j]) for i, j in zip(starts, ends, strict=True))
-    least, most = sorted((len(first), len(second)))
-    if least < similarity * most:
-        return False
-    both = len(np.intersect1d(first, second, assume_unique=True))
-    return both >= similarity * (least + most - both)
+def similar(lines: list[str], similarity: float) -> np.ndarray:
+    """Whether the shingle sets of each two lines in a row have at least this Jaccard similarity."""
+    hashes, starts, ends = shingle_hashes(lines)
+    sizes = ends - starts
+    # Positions of all shingles, line after line.
+    at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    line = np.repeat(np.arange(len(lines), dtype=np.uint64), sizes)
+    # From the top: 16 bits for the pair, 47 of the shingle's hash, one for the side.
+    pair, side = line >> np.uint64(1), line & np.uint64(1)
+    mixed = (hashes[at] * np.uint64(BASE)) >> np.uint64(17)
+    shingles = np.sort((pair << np.uint64(48)) | (mixed << np.uint64(1)) | side)
+    shingles = shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
+    shared = shingles[1:][shingles[1:] >> np.uint64(1) == shingles[:-1] >> np.uint64(1)]
+    total, both = (
+        np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(lines) // 2)
+        for x in (shingles, shared)
+    )
+    return both >= similarity * (total - both)
 
 
 def _similar(a: str, b: str, similarity: float) -> Column:
     def of(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left, right, strict=True)
-        return pa.array([similar(x.as_py(), y.as_py(), similarity) for x, y in pairs], pa.bool_())
+        pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
+        verdicts = [similar(chunk, similarity) for chunk in _chunks(pairs)]
+        return pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
 
     return F.arrow_udf(of, "boolean")(a, b)
 

@@ -99,14 +99,15 @@ def test_lines_hashed_together_or_alone_have_the_same_bands():
 
 def test_similarity_is_that_of_the_shingle_sets():
     rng = random.Random(4)
-    verdicts = set()
+    lines, expected = [], []
     for _ in range(300):
-        a = "".join(rng.choices("abcdé ", k=rng.choice([3, 8, 90, 150])))
+        a = "".join(rng.choices("abcdé ", k=rng.choice([3, 8, 90, 150]))) * rng.choice([1, 2])
         b = changed(rng, a, rng.randrange(3))
         x, y = shingles(a), shingles(b)
-        verdicts.add(similar(a, b, 0.8))
-        assert similar(a, b, 0.8) == (5 * len(x & y) >= 4 * len(x | y))
-    assert verdicts == {True, False}
+        lines += [a, b]
+        expected.append(5 * len(x & y) >= 4 * len(x | y))
+    assert similar(lines, 0.8).tolist() == expected
+    assert {*expected} == {True, False}
 
 
 def test_a_band_over_several_tasks_stays_linked(spark):
