@@ -2,9 +2,10 @@
 
 A line is the set of its character shingles.  Its signature holds the smallest
 shingle hash under each of several permutations; a few of these make a band.
-Lines are sorted by band, and each is compared exactly with the one before it
-and with the first of the band.  Union-find joins the pairs that pass to groups,
-and only the earliest line of a group stays.
+Lines are sorted by band, and all lines of a band are compared exactly with each
+other: pair by pair where they are few, else block by block as a matrix product.
+Union-find joins the pairs that pass to groups, and only the earliest line of a
+group stays.
 
 Shingles are hashed with NumPy, many lines at a time; Spark does all sorting,
 grouping and joining.  The sort deals out ranges of bands and keys, so a band that
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .ngram_join import linked_rows
 from .storage import checkpointed
 from .word_windows import BASE
 
@@ -28,6 +30,10 @@ from .word_windows import BASE
 SHINGLE, BANDS, BAND_ROWS = 8, 8, 3
 #: Characters hashed at a time, unless a single line has more.
 CHUNK = 1 << 18
+#: Lines of a band that are compared pair by pair; bands of more are cut into blocks.
+FEW = 8
+#: Limits of two blocks together: lines, and characters in them.
+BLOCK_LINES, BLOCK_CHARS = 1024, 1 << 20
 #: Stands between lines; a noncharacter, which texts do not hold.
 GAP = "\U0010ffff" * SHINGLE
 
@@ -92,56 +98,57 @@ def _bands(line: Column) -> Column:
     return F.arrow_udf(of, "array<long>")(line)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of keys to compare, from rows of ``band`` and ``key`` in that order.
+def _band_mates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of keys that share a band, from rows of ``band`` and ``key`` in that order.
 
-    A band may go on in another task, so the first key of a task's first and of
-    its last band are given too, with the band and without a partner.
+    The keys of a band of more than ``FEW`` are given with the band and without a
+    partner.  So are those of a task's first and last band, which may go on in
+    another task.
     """
 
     def rows(key, other, band) -> pa.RecordBatch:
         columns = [pa.array(c, pa.int64()) for c in (key, other, band)]
         return pa.RecordBatch.from_arrays(columns, ["key", "other", "band"])
 
-    # The band at hand, with its first and its latest key.
-    band = first = last = None
+    def alone(bands: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        return rows(keys, np.full(len(keys), None), bands)
+
+    # The latest band given without partners, and the rows of one that may go on.
+    crowd = None
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
         if not len(batch):
             continue
-        bands, keys = batch.column("band").to_numpy(), batch.column("key").to_numpy()
-        if band is None:
-            band, first, last = bands[0], keys[0], keys[0]
-            yield rows([first], [None], [band])
-        bands = np.concatenate([[band, band], bands])
-        keys = np.concatenate([[first, last], keys])
-        begins = np.concatenate([[True], bands[1:] != bands[:-1]])
-        firsts = keys[np.maximum.accumulate(np.where(begins, np.arange(len(keys)), 0))]
-        before = np.where(begins, keys, np.roll(keys, 1))
-        for partners in (firsts, before):
-            differ = keys != partners
-            yield rows(keys[differ], partners[differ], np.full(differ.sum(), None))
-        band, first, last = bands[-1], firsts[-1], keys[-1]
-    if band is not None:
-        yield rows([first], [None], [band])
-
-
-def _candidate_pairs(banded: DataFrame) -> DataFrame:
-    """Distinct pairs ``key`` > ``other`` of lines that share a ``band``."""
+        more = np.stack([batch.column(name).to_numpy() for name in ("band", "key")])
+        both = np.concatenate([held, more], axis=1)
+        both = both[:, np.concatenate([[True], (both[:, 1:] != both[:, :-1]).any(axis=0)])]
+        bands, keys = both
+        crowd = bands[0] if crowd is None else crowd
+        sizes = np.diff(np.flatnonzero(np.concatenate([[True], bands[1:] != bands[:-1], [True]])))
+        crowded = (np.repeat(sizes, sizes) > FEW) | (bands == crowd)
+        yield alone(bands[crowded], keys[crowded])
+        last = bands == bands[-1]
+        held = both[:, last & ~crowded]
+        if crowded[-1]:
+            crowd = bands[-1]
+        bands, keys = both[:, ~last & ~crowded]
+        for step in range(1, FEW):
+            same = bands[step:] == bands[:-step]
+            yield rows(keys[step:][same], keys[:-step][same], np.full(same.sum(), None))
+    yield alone(*held)
+
+
+def _candidates(banded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that share a ``band``: pairs ``key`` > ``other``, and ``band`` and ``key`` of crowds."""
     found = checkpointed(
         banded.repartitionByRange("band", "key")
         .sortWithinPartitions("band", "key")
-        .mapInArrow(_neighbours, "key long, other long, band long")
-    )
-    # Two rows a task at most: they link the parts of a band that several tasks hold.
-    ends = found.where("band is not null").select("band", "key")
-    least = ends.groupBy("band").agg(F.min("key").alias("other"))
-    pairs = found.where("band is null").select("key", "other")
-    return (
-        pairs.unionByName(ends.join(least, "band").select("key", "other"))
-        .select(F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other"))
-        .where("key > other")
-        .distinct()
+        .mapInArrow(_band_mates, "key long, other long, band long")
     )
+    pairs = found.where("band is null").select("key", "other").distinct()
+    crowds = found.where("band is not null").select("band", "key").distinct()
+    shared = crowds.groupBy("band").count().where("count > 1").select("band")
+    return pairs, crowds.join(shared, "band")
 
 
 def similar(lines: list[str], similarity: float) -> np.ndarray:
@@ -173,6 +180,48 @@ def _similar(a: str, b: str, similarity: float) -> Column:
     return F.arrow_udf(of, "boolean")(a, b)
 
 
+def _link_lines(similarity: float):
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sets = [], []
+        for batch in batches:
+            keys += batch.column("key").to_pylist()
+            for chunk in _chunks(zip(batch.column("line").to_pylist())):
+                hashes, starts, ends = shingle_hashes(chunk)
+                sets += [np.unique(hashes[a:b]) for a, b in zip(starts, ends, strict=True)]
+        forest = linked_rows(sets, 100 * similarity)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([keys[pair[i]] for pair in forest], pa.int64()) for i in (0, 1)], ["key", "other"]
+        )
+
+    return of
+
+
+def _crowd_links(crowds: DataFrame, content: DataFrame, similarity: float) -> DataFrame:
+    """Links ``key``, ``other`` that join all similar lines of each band in ``crowds``.
+
+    Every pair of blocks of a band is compared in one task.
+    """
+    members = crowds.join(content, "key")
+    cuts = members.groupBy("band").agg(
+        F.ceil(
+            F.greatest(
+                F.count(F.lit(1)) / (BLOCK_LINES / 2), F.sum(F.length("line")) / (BLOCK_CHARS / 2)
+            )
+        ).alias("blocks")
+    )
+    paired = (
+        members.join(cuts, "band")
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+        .withColumn("mate", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "band", F.least("block", "mate").alias("low"), F.greatest("block", "mate").alias("high"), "key", "line"
+        )
+    )
+    return paired.groupBy("band", "low", "high").applyInArrow(
+        _link_lines(similarity), "key long, other long"
+    )
+
+
 def find_duplicate_lines(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8
 ) -> DataFrame:
@@ -195,13 +244,19 @@ def find_duplicate_lines(
     place = F.struct("doc_id", "text_hash", "number")
     keyed = lines.select(F.xxhash64("line").alias("key"), place.alias("place"), "line")
     banded = keyed.select("key", F.explode(_bands(F.col("line"))).alias("band"))
-    pairs = checkpointed(_candidate_pairs(banded))
-    involved = pairs.select("key").unionByName(pairs.select(F.col("other").alias("key"))).distinct()
-    content = keyed.select("key", "line").join(involved, "key").groupBy("key").agg(F.first("line").alias("line"))
+    pairs, crowds = map(checkpointed, _candidates(banded))
+    involved = pairs.select("key").union(pairs.select("other")).union(crowds.select("key")).distinct()
+    content = checkpointed(
+        keyed.select("key", "line").join(involved, "key").groupBy("key").agg(F.first("line").alias("line"))
+    )
     compared = pairs.join(content, "key").join(
         content.select(F.col("key").alias("other"), F.col("line").alias("other_line")), "other"
     )
-    links = compared.where(_similar("line", "other_line", similarity))
+    links = (
+        compared.where(_similar("line", "other_line", similarity))
+        .select("key", "other")
+        .unionByName(_crowd_links(crowds, content, similarity))
+    )
     groups = connected_components(links, "key", "other").withColumnRenamed("node", "key")
 
     folded = keyed.groupBy("key").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))

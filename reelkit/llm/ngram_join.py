@@ -74,7 +74,7 @@ def _sketch(width: int):
     return of
 
 
-def linked_rows(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked_rows(sets: list[np.ndarray], percent: float) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets``, as pairs of positions.
 
     Two sets link when their intersection is at least ``percent`` % of their

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from reelkit.llm.line_dedup import (
     CHUNK,
     SHINGLE,
-    _candidate_pairs,
+    _candidates,
     band_keys,
     find_duplicate_lines,
     similar,
@@ -110,12 +110,23 @@ def test_similarity_is_that_of_the_shingle_sets():
     assert {*expected} == {True, False}
 
 
-def test_a_band_over_several_tasks_stays_linked(spark):
-    rows = [(7, key) for key in range(500)] + [(8, 3), (8, 3), (9, 4), (9, 900)]
-    banded = spark.createDataFrame(rows, "band long, key long")
-    pairs = {tuple(r) for r in _candidate_pairs(banded).collect()}
-    assert (900, 4) in pairs and all(b < a for a, b in pairs)
-    reached = {0}
-    while more := {x for pair in pairs for x in pair if reached & set(pair)} - reached:
-        reached |= more
-    assert reached >= set(range(500))
+def test_all_lines_of_a_band_meet(spark):
+    sizes = {7: 500, 8: 1, 9: 2, 10: 8, 11: 9, 12: 5}
+    rows = [(band, band + 3 * i) for band, size in sizes.items() for i in range(size)]
+    banded = spark.createDataFrame(rows * 2, "band long, key long")
+    pairs, crowds = (frame.collect() for frame in _candidates(banded))
+    met = {(r.other, r.key) for r in pairs}
+    for band in {r.band for r in crowds}:
+        keys = sorted(r.key for r in crowds if r.band == band)
+        met |= {(a, b) for a in keys for b in keys if a < b}
+    assert met == {(a, b) for band, a in rows for other, b in rows if band == other and a < b}
+
+
+def test_near_copies_are_found_among_lines_with_a_common_phrase(make_docs):
+    rng = random.Random(12)
+    phrase = "".join(rng.choices("abcdefgh ", k=180))
+    lines = [phrase + "".join(rng.choices("abcdefgh ", k=30)) for _ in range(2000)]
+    # Lines have a similarity of 0.75 to each other, and of 0.92 to their own copy.
+    copies = [line[:195] + "X" + line[196:] for line in lines[:1000]]
+    rows = find_duplicate_lines(make_docs(["\n".join(lines), "\n".join(copies)])).collect()
+    assert {r.doc_id: r.removed for r in rows} == {0: [], 1: list(range(1000))}
