@@ -4,7 +4,9 @@ Known formats are found by patterns.  Besides them, every long unbroken string
 is a candidate: a window slides over it, the window's Shannon entropy is kept
 up to date from the character that enters and the one that leaves, and windows
 above the limit of the string's character class are joined to spans.  Strings
-that match the allow-list are not reported by entropy.
+that match the allow-list are not reported by entropy.  A string with several
+slashes can be a path or base64: it is taken whole if most of it is random,
+else each of its parts is judged alone.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,8 +33,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r".*(0123456789|abcdefghij|ABCDEFGHIJ|EXAMPLE|[Ee]xample|[Pp]laceholder).*",
-    r".*/.*/.*/.*",
 )
+#: Strings with as many slashes may be paths.
+PATH_SLASHES = 3
+#: Share of such a string that random windows cover if it is no path.
+MOSTLY = 0.75
 FIELDS = "secret_spans array<struct<kind string, start long, end long>>"
 
 
@@ -85,19 +91,27 @@ def scanner(window: int, classes: tuple[CharacterClass, ...], allowed: tuple[str
     allow = re.compile("|".join(f"(?:{p})" for p in allowed) or r"(?!)")
     patterns = [(c, re.compile(c.pattern)) for c in classes]
 
+    def random_spans(value: str, at: int) -> Iterator[tuple[str, int, int]]:
+        if len(value) < window or allow.fullmatch(value):
+            return
+        of = next((c for c, pattern in patterns if pattern.fullmatch(value)), None)
+        spans = random_parts(value, window, of.min_bits) if of else []
+        covered = sum(end - start for start, end in spans)
+        if value.count("/") >= PATH_SLASHES and covered < MOSTLY * len(value):
+            for part in re.finditer(r"[^/]+", value):
+                yield from random_spans(part[0], at + part.start())
+            return
+        for start, end in spans:
+            yield of.kind, at + start, at + end
+
     def scan(text: str | None) -> tuple[list[tuple[str, int, int]]]:
         text = text or ""
         found = known_formats(text)
         known = list(found)
         for m in CANDIDATE.finditer(text):
-            value = m[0]
-            of = next((c for c, pattern in patterns if pattern.fullmatch(value)), None)
-            if of is None or allow.fullmatch(value):
-                continue
-            for a, b in random_parts(value, window, of.min_bits):
-                start, end = m.start() + a, m.start() + b
+            for kind, start, end in random_spans(m[0], m.start()):
                 if not any(s <= start and end <= e for _, s, e in known):
-                    found.append((of.kind, start, end))
+                    found.append((kind, start, end))
         return (sorted(found, key=lambda x: (x[1], KINDS.index(x[0]))),)
 
     return scan
@@ -114,8 +128,8 @@ def find_secrets(
 
     Positions are code points, the end exclusive; spans are ordered by start,
     then by kind as in ``KINDS``.  Spans found by entropy are left out where a
-    known format covers them.  The allow-list holds patterns of whole strings
-    and affects entropy alone.  Null and empty texts have no spans.  A column
+    known format covers them.  The allow-list holds patterns of whole strings,
+    or of whole parts of a path, and affects entropy alone.  Null and empty texts have no spans.  A column
     already named ``secret_spans`` is replaced.
     """
     return with_text_columns(docs, text, lambda: scanner(window, classes, allowed), FIELDS)

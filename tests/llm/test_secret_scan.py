@@ -57,3 +57,16 @@ def test_sliding_entropy_matches_recounting():
             if -sum(c / 20 * math.log2(c / 20) for c in counts) >= 3.5 - 1e-12:
                 inside |= set(range(i, i + 20))
         assert {i for a, b in random_parts(value, 20, 3.5) for i in range(a, b)} == inside
+
+
+def test_slashes_do_not_hide_random_strings(make_docs):
+    rng = random.Random(9)
+    base64 = string.ascii_letters + string.digits + "+/"
+    keys = ["".join(rng.choices(base64, k=340)) for _ in range(50)]
+    assert sum(key.count("/") >= 3 for key in keys) > 25
+    texts = [*keys, f"com/services/T1/B2/{MIXED}", "usr/share/Documents/Letters/2019/old/letters/to/the/editor"]
+    rows = sorted(find_secrets(make_docs(texts)).collect(), key=lambda r: r.doc_id)
+    assert all(sum(s.end - s.start for s in r.secret_spans) > 300 for r in rows[:50])
+    # The stretch may take in path parts before the token.
+    assert any(s.start <= 19 and s.end == 19 + len(MIXED) for s in rows[50].secret_spans)
+    assert spans(rows[51]) == []
