@@ -51,9 +51,13 @@ class CharacterClass:
 
 
 #: Tried in this order; strings of letters alone, or of digits alone, are in no class.
+#: Letters of one case with digits may have no other characters, so that hyphenated
+#: titles with a number are not taken for secrets.
 CLASSES = (
     CharacterClass("random_hex", r"(?=.*[0-9])(?=.*[a-fA-F])([0-9a-f]+|[0-9A-F]+)", 3.0),
     CharacterClass("random_text", r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+", 3.8),
+    CharacterClass("random_text", r"(?=.*[0-9])(?=.*[a-z])[a-z0-9]+=*", 3.6),
+    CharacterClass("random_text", r"(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+=*", 3.5),
 )
 
 
@@ -101,6 +105,11 @@ def scanner(window: int, classes: tuple[CharacterClass, ...], allowed: tuple[str
             for part in re.finditer(r"[^/]+", value):
                 yield from random_spans(part[0], at + part.start())
             return
+        if of is None:
+            # A prefix such as "key-" does not hide what follows it.
+            for part in re.finditer(r"[A-Za-z0-9]+", value):
+                if part[0] != value:
+                    yield from random_spans(part[0], at + part.start())
         for start, end in spans:
             yield of.kind, at + start, at + end
 

@@ -70,3 +70,13 @@ def test_slashes_do_not_hide_random_strings(make_docs):
     # The stretch may take in path parts before the token.
     assert any(s.start <= 19 and s.end == 19 + len(MIXED) for s in rows[50].secret_spans)
     assert spans(rows[51]) == []
+
+
+def test_letters_of_one_case_with_digits(make_docs):
+    rng = random.Random(2)
+    lower = ["".join(rng.choices(string.ascii_lowercase + string.digits, k=36)) for _ in range(50)]
+    upper = ["".join(rng.choices(string.ascii_uppercase + "234567", k=32)) for _ in range(50)]
+    texts = [*lower, *upper, f"key-{lower[0]}", "the-10-best-films-of-the-year-2019", "CHAPTER-12-THE-RETURN-OF-THE-KING"]
+    rows = sorted(find_secrets(make_docs(texts)).collect(), key=lambda r: r.doc_id)
+    assert all(r.secret_spans for r in rows[:101])
+    assert [spans(r) for r in rows[101:]] == [[], []]
