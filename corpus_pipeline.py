@@ -43,7 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones."""
-    groups = ngram_join.group_by_ngrams(docs)
+    groups = ngram_join.group_by_ngrams(docs, width=5, percent=80)
     others = groups.where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
