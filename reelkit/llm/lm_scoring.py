@@ -1,130 +1,195 @@
 """Documents scored by how much more they resemble a target than the corpus.
 
-Two n-gram language models are counted: one over texts of the wanted kind, one
-over all texts.  Both use one closed vocabulary, the 256 byte values, the same
-order and the same smoothing, and the background counts are scaled to the size
-of the target's, so neither model is sharper for having seen more.  A text's
-score is the mean difference of the two models' losses per token (Moore and
-Lewis, "Intelligent Selection of Language Model Training Data", 2010); the lower
-it is, the more the text resembles the target.
-
-Over bytes the model has at most 256**3 trigrams, however large the corpus, so
-its table can be sent to every task.
+Two models of word pairs are counted: one over texts of the wanted kind, one over
+all texts.  Both use one vocabulary, the words of all texts, and the same
+smoothing, and the background counts are scaled to the size of the target's, so
+neither model is sharper for having seen more.  A text's score is the mean
+difference of the two models' losses per word (Moore and Lewis, "Intelligent
+Selection of Language Model Training Data", 2010); the lower it is, the more the
+text resembles the target.
+
+Many word pairs are rare, so a text would be recognised by its own.  Texts are
+therefore dealt into two halves by their hash, and each is scored by models
+counted over the other half.
+
+The models grow with the corpus.  They stay distributed tables, which are joined
+with the word pairs of the texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text_udf import with_text_columns
+from .storage import checkpointed
 
-SYMBOLS = 256
-#: Two zero bytes stand before every text.
-START = bytes(2)
-#: Bytes of text counted at a time.
-STEP = 1 << 22
+#: Scripts written without spaces: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff"
+#: A character of such a script, or a run of others without white space.
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+#: Stands before and after every text, so each word is followed as often as it occurs.
+BORDER = np.zeros(1, np.uint64)
+#: Counts of texts outside and inside the target, for each half of the texts.
+KINDS = ("other_0", "target_0", "other_1", "target_1")
+#: Words handled at a time, unless a single text has more.
+STEP = 1 << 20
 
 
-def trigrams(data: bytes) -> np.ndarray:
-    """The number of each byte's trigram: the byte and the two before it."""
-    b = np.frombuffer(data, np.uint8).astype(np.int32)
-    return b[:-2] << 16 | b[1:-1] << 8 | b[2:]
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the words of ``text``, in order."""
+    found = WORD.findall(text or "")
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
-def _counted(texts: list[bytes], column: int) -> pa.RecordBatch:
-    counts = np.bincount(trigrams(b"".join(texts)))
-    seen = np.flatnonzero(counts)
-    of = [np.zeros(len(seen), np.int64), np.zeros(len(seen), np.int64)]
-    of[column] = counts[seen]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(seen, pa.int32()), *map(pa.array, of)], ["trigram", "other", "target"]
-    )
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list]]:
+    """Word hashes of texts that have words, and the value beside each, some texts at a time."""
+    texts, values, size = [], [], 0
+    for batch in batches:
+        for text, value in zip(batch.column(0), batch.column(1)):
+            words = word_hashes(text.as_py())
+            if len(words):
+                texts.append(words)
+                values.append(value.as_py())
+                size += len(words)
+            if size >= STEP:
+                yield texts, values
+                texts, values, size = [], [], 0
+    if texts:
+        yield texts, values
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting: tuple[list[bytes], list[bytes]] = ([], [])
-    size = [0, 0]
-    for batch in batches:
-        for text, is_target in zip(batch.column(0), batch.column(1)):
-            data, to = (text.as_py() or "").encode(), int(is_target.as_py())
-            if data:
-                waiting[to].append(START + data)
-                size[to] += len(data)
-            if size[to] >= STEP:
-                yield _counted(waiting[to], to)
-                waiting[to].clear()
-                size[to] = 0
-    for to in (0, 1):
-        if waiting[to]:
-            yield _counted(waiting[to], to)
-
-
-def probabilities(counts: np.ndarray, strength: float) -> np.ndarray:
-    """P(byte | two bytes before it) from trigram counts, smoothed by the shorter contexts.
-
-    Each order is mixed with the one below it as if that had been seen
-    ``strength`` times; single bytes are mixed with equal chances.
-    """
-    pairs = counts.sum(axis=0)
-    singles = pairs.sum(axis=0)
-    below = (singles + strength / SYMBOLS) / (singles.sum() + strength)
-    below = (pairs + strength * below) / (pairs.sum(axis=1, keepdims=True) + strength)
-    out = counts + np.float32(strength) * below.astype(np.float32)
-    out /= counts.sum(axis=2, keepdims=True) + np.float32(strength)
-    return out
+def _followed(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word with the one before it, borders included, and how many each text has."""
+    words = np.concatenate([part for text in texts for part in (text, BORDER)])
+    # The border that ends a text stands before the next one.
+    return np.concatenate([BORDER, words[:-1]]), words, np.fromiter(map(len, texts), np.int64) + 1
+
+
+def _batch(**columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
+    return pa.RecordBatch.from_arrays(arrays, list(columns))
+
+
+def _by_kind(at: np.ndarray, kinds: list[int], sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """How often each number of ``at`` occurs in texts of every kind, a column each."""
+    counts = np.bincount(at * len(KINDS) + np.repeat(kinds, sizes), minlength=(at.max() + 1) * len(KINDS))
+    return dict(zip(KINDS, counts.reshape(-1, len(KINDS)).T.copy(), strict=True))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, kinds in _texts(batches):
+        _, words, sizes = _followed(texts)
+        seen, at = np.unique(words, return_inverse=True)
+        yield _batch(word=seen, **_by_kind(at, kinds, sizes))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, kinds in _texts(batches):
+        before, words, sizes = _followed(texts)
+        _, first, at = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
+        yield _batch(before=before[first], word=words[first], **_by_kind(at, kinds, sizes))
+
+
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts, hashes in _texts(batches):
+        before, words, sizes = _followed(texts)
+        yield _batch(
+            text_hash=np.repeat(np.array(hashes, np.int64), sizes),
+            n_tokens=np.repeat(sizes - 1, sizes),
+            pair=pair_keys(before, words),
+        )
 
 
-def fit_loss_differences(
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of word hashes, as ``_pair_key`` computes it."""
+    return ((before << np.uint64(21)) | (before >> np.uint64(43))) ^ words
+
+
+def _pair_key() -> Column:
+    return F.expr("(shiftleft(before, 21) | shiftrightunsigned(before, 43)) ^ word")
+
+
+def _half(text: str) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
+def loss_differences(
     docs: DataFrame, is_target: str, text: str = "text", strength: float = 50.0
-) -> np.ndarray:
-    """Bits by which the target model's loss exceeds the background's, for every trigram.
+) -> DataFrame:
+    """``pair``, ``for_0`` and ``for_1``, for all words that follow each other in ``docs``.
 
-    All rows of ``docs`` are counted; those where ``is_target`` is true also make
-    the target model.  Without target text every difference is 0.
+    The differences say by how many bits the target model's loss exceeds the
+    background's, for texts of either half.  A pair is smoothed by its second
+    word, and that by equal chances, as if these had been seen ``strength`` times.
     """
-    rows = (
-        docs.select(text, F.coalesce(is_target, F.lit(False)).alias("is_target"))
-        .mapInArrow(_count, "trigram int, other long, target long")
-        .groupBy("trigram")
-        .agg(F.sum("other"), F.sum("target"))
-        .toArrow()
+    wanted = F.coalesce(is_target, F.lit(False)).cast("int")
+    rows = docs.select(text, (_half(text) * 2 + wanted).alias("kind"))
+    sums = [F.sum(kind).alias(kind) for kind in KINDS]
+    counts = ", ".join(f"{kind} long" for kind in KINDS)
+    words = checkpointed(rows.mapInArrow(_count_words, f"word long, {counts}").groupBy("word").agg(*sums))
+    totals = words.agg(F.count("word").alias("words"), *sums).first()
+
+    def difference(half: int) -> Column:
+        n_target = totals[f"target_{half}"] or 0
+        n_all = n_target + (totals[f"other_{half}"] or 0)
+
+        def log_chance(of, scale: float) -> Column:
+            alone = (of("word_") * scale + strength / max(totals["words"], 1)) / (n_target + strength)
+            return F.log2((of("") * scale + strength * alone) / (of("before_") * scale + strength))
+
+        def target(level: str) -> Column:
+            return F.col(f"{level}target_{half}")
+
+        def everything(level: str) -> Column:
+            return target(level) + F.col(f"{level}other_{half}")
+
+        return log_chance(everything, n_target / n_all if n_all else 0.0) - log_chance(target, 1.0)
+
+    def named(level: str) -> DataFrame:
+        return words.toDF(level, *(f"{level}_{kind}" for kind in KINDS))
+
+    pairs = rows.mapInArrow(_count_pairs, f"before long, word long, {counts}")
+    return (
+        pairs.groupBy("before", "word")
+        .agg(*sums)
+        .join(named("word"), "word")
+        .join(named("before"), "before")
+        .select(_pair_key().alias("pair"), difference(1).alias("for_0"), difference(0).alias("for_1"))
     )
-    at, other, target = (rows.column(i).to_numpy() for i in range(3))
-    everything = other + target
-    share = target.sum() / everything.sum() if len(at) else 0.0
-    shape = (SYMBOLS,) * 3
-    losses = []
-    for counts in (target, everything * share):
-        table = np.zeros(SYMBOLS**3, np.float32)
-        table[at] = counts
-        losses.append(np.log2(probabilities(table.reshape(shape), strength)).reshape(-1))
-    return np.subtract(losses[1], losses[0], out=losses[1])
-
-
-def score(docs: DataFrame, differences: np.ndarray, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` and ``loss_difference``, in bits per token.
-
-    ``differences`` comes from ``fit_loss_differences``.  Negative scores mean
-    that a text is closer to the target than to the corpus.  Null and empty
-    texts have no tokens and a null score.  Columns named like a result are
-    replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(differences)
 
-    def scorer():
-        table = shared.value
 
-        def of(value: str | None) -> tuple:
-            data = (value or "").encode()
-            if not data:
-                return 0, None
-            return len(data), float(table[trigrams(START + data)].mean(dtype=np.float64))
-
-        return of
-
-    return with_text_columns(docs, text, scorer, "n_tokens long, loss_difference double")
+def score_by_target(
+    docs: DataFrame, is_target: str, text: str = "text", strength: float = 50.0
+) -> DataFrame:
+    """``docs`` with ``n_tokens``, its number of words, and ``loss_difference``, in bits per word.
+
+    All rows are counted; those where ``is_target`` is true also make the target
+    model.  Negative scores mean that a text is closer to the target than to the
+    corpus; without target text every score is 0.  The end of a text counts as a
+    word in the mean.  Texts without words, null or blank, have a null score.
+    Columns named like a result are replaced.
+    """
+    differences = loss_differences(docs, is_target, text, strength)
+    listed = docs.select(text, F.xxhash64(text)).mapInArrow(
+        _list_pairs, "text_hash long, n_tokens long, pair long"
+    )
+    own = F.when(F.pmod("text_hash", F.lit(2)) == 0, F.col("for_0")).otherwise(F.col("for_1"))
+    # Equal texts are one group, and have the same mean as one of them.
+    scores = (
+        listed.join(differences, "pair")
+        .groupBy(F.col("text_hash").alias("_hash"))
+        .agg(F.max("n_tokens").alias("_n"), F.avg(own).alias("loss_difference"))
+    )
+    return (
+        docs.drop("n_tokens", "loss_difference")
+        .withColumn("_text_hash", F.xxhash64(text))
+        .join(scores, F.col("_text_hash") == F.col("_hash"), "left")
+        .withColumn("n_tokens", F.coalesce("_n", F.lit(0).cast("long")))
+        .drop("_text_hash", "_hash", "_n")
+    )

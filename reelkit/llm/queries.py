@@ -137,8 +137,8 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     # Labels grow with the documents, so they are not broadcast at any size.
     labelled = docs.join(good.hint("merge"), "doc_id", "left")
-    differences = lm_scoring.fit_loss_differences(labelled, "is_good")
-    return lm_scoring.score(docs, differences).drop("text")
+    scored = lm_scoring.score_by_target(labelled, "is_good")
+    return scored.select("doc_id", "n_tokens", "loss_difference")
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelkit.llm.lm_scoring import fit_loss_differences, score
+from reelkit.llm.lm_scoring import score_by_target
 
 
 def sentence(rng, syllables):
@@ -19,47 +19,61 @@ def test_held_out_texts_are_told_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
     # Half of the good texts carry no label and are held out.
     docs = docs.withColumn("label", F.when(F.col("doc_id") < 200, F.col("good")))
-    scored = score(docs, fit_loss_differences(docs, "label")).where("doc_id >= 200").collect()
+    scored = score_by_target(docs, "label").where("doc_id >= 200").collect()
     assert sum((r.loss_difference < 0) == r.good for r in scored) >= 0.99 * len(scored)
 
 
-def plain_loss(kinds, strength, scale=1.0):
-    """Loss of a byte after two others, from counts kept in dictionaries."""
-    runs = [b"".join(b"\0\0" + text.encode() for text in texts) for texts in kinds]
-    counts = [
-        Counter(run[i - order : i + 1] for run in runs for i in range(2, len(run)))
-        for order in range(3)
-    ]
+def test_texts_of_the_same_words_in_another_order_are_told_apart(spark):
+    # All words begin and end alike, so no run of three characters tells the kinds apart.
+    phrases = {True: ["abba acca", "adda affa"], False: ["abba affa", "adda acca"]}
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(phrases[i % 2 == 0], k=40)), i % 2 == 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    docs = docs.withColumn("label", F.when(F.col("doc_id") < 100, F.col("good")))
+    scored = score_by_target(docs, "label").where("doc_id >= 100").collect()
+    good, other = ([r.loss_difference for r in scored if r.good == kind] for kind in (True, False))
+    assert max(good) < 0 < min(other)
+
 
-    def seen(order, context):
-        return scale * sum(n for gram, n in counts[order].items() if gram[:order] == context)
+def plain_losses(texts, vocabulary, strength, scale=1.0):
+    """Loss of a word after another, from counts kept in dictionaries."""
+    runs = [["", *text.split(), ""] for text in texts]
+    pairs = Counter(pair for run in runs for pair in zip(run, run[1:]))
+    words = Counter(word for run in runs for word in run[1:])
 
-    def loss(gram):
-        p = 1 / 256
-        for order in range(3):
-            part = gram[2 - order :]
-            p = (scale * counts[order][part] + strength * p) / (seen(order, part[:-1]) + strength)
-        return -math.log2(p)
+    def loss(before, word):
+        p = (scale * words[word] + strength / vocabulary) / (scale * words.total() + strength)
+        return -math.log2((scale * pairs[before, word] + strength * p) / (scale * words[before] + strength))
 
-    return loss, sum(len(run) - 2 for run in runs)
+    return loss, words.total()
 
 
-def test_differences_match_plain_counts(make_docs):
-    texts = ["abcabd é", "abab", "the cat", "a tab"]
-    docs = make_docs([*texts, None, ""]).coalesce(1).withColumn("wanted", F.col("doc_id") < 1)
-    table = fit_loss_differences(docs, "wanted", strength=2.0)
-    target, n_target = plain_loss([texts[:1]], 2.0)
-    _, n_all = plain_loss([texts[:1], texts[1:]], 2.0)
-    corpus, _ = plain_loss([texts[:1], texts[1:]], 2.0, n_target / n_all)
-    for gram in (b"abc", b"abd", b"the", b"zzz"):
-        assert table[int.from_bytes(gram)] == pytest.approx(target(gram) - corpus(gram), abs=1e-4)
+def test_scores_match_plain_counts(make_docs):
+    texts = ["the cat sat on the mat", "the cat ran", "a dog ran on", "the the the", "a cat", "on a mat", "dog ran"]
+    docs = make_docs([*texts, None, "", " "]).withColumn("wanted", F.col("doc_id") % 2 == 0)
+    halves = {r[0]: r[1] for r in docs.select("doc_id", F.expr("pmod(xxhash64(text), 2)")).collect()}
+    vocabulary = len({w for t in texts for w in t.split()}) + 1
+    rows = {r.doc_id: r for r in score_by_target(docs, "wanted", strength=2.0).collect()}
+    for i, text in enumerate(texts):
+        rest = {j: t for j, t in enumerate(texts) if halves[j] != halves[i]}
+        wanted = [t for j, t in rest.items() if j % 2 == 0]
+        target, n_target = plain_losses(wanted, vocabulary, 2.0)
+        _, n_all = plain_losses(rest.values(), vocabulary, 2.0)
+        corpus, _ = plain_losses(rest.values(), vocabulary, 2.0, n_target / n_all)
+        run = ["", *text.split(), ""]
+        each = [target(*pair) - corpus(*pair) for pair in zip(run, run[1:])]
+        assert rows[i].n_tokens == len(run) - 2
+        assert rows[i].loss_difference == pytest.approx(sum(each) / len(each), abs=1e-9)
 
 
 def test_null_empty_and_unlabelled(make_docs, odd_texts):
     docs = make_docs(odd_texts, n_tokens="old").withColumn("wanted", F.lit(None).cast("boolean"))
-    rows = score(docs, fit_loss_differences(docs, "wanted")).collect()
+    rows = score_by_target(docs, "wanted").collect()
+    assert len(rows) == len(odd_texts)
     for r in rows:
-        assert r.n_tokens == len((r.text or "").encode())
-        assert r.loss_difference == (pytest.approx(0, abs=1e-5) if r.text else None)
-    empty = docs.limit(0)
-    assert score(empty, fit_loss_differences(empty, "wanted")).count() == 0
+        if "東京" in (r.text or ""):
+            assert r.n_tokens == 13
+        else:
+            assert r.n_tokens == len((r.text or "").split())
+        assert r.loss_difference == (pytest.approx(0, abs=1e-5) if (r.text or "").strip() else None)
+    assert score_by_target(docs.limit(0), "wanted").count() == 0
