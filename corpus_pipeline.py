@@ -42,10 +42,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = ngram_join.group_by_ngrams(docs, width=5, percent=80)
-    others = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of similar ones: that with the smallest id, null last.
+
+    Ids may repeat, so rows are numbered; they are written first to keep their numbers.
+    """
+    path = f"{scratch_path(spark, 'numbered')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = ngram_join.group_by_ngrams(rows, "_row", width=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        rows.select("_row", "doc_id"), "_row"
+    )
+    place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(place).alias("kept")).select("kept._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,3 +7,10 @@ def test_a_copy_with_a_fifth_of_new_text_goes(spark, make_docs):
     docs = make_docs([text, longer, "something else"])
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_one_row_stays_where_ids_repeat_or_are_null(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "another"), (None, "third"), (None, "third"), (0, "another")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(0, "another"), (1, "one text"), (None, "third")]
