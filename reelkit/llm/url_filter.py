@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STRETCH_SECONDS = 30 * 86_400
+#: Host and path of URLs that the strict parser refuses, as for a raw space or an underscore.
+LOOSE_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@\s]+)"
+LOOSE_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -41,8 +44,13 @@ def fitting_rules(url: Column, depth: Column | int) -> Column:
 
     Paths are cut after each of their first ``depth`` segments.
     """
-    host = F.lower(F.try_parse_url(url, F.lit("HOST")))
-    path = F.ltrim(F.lower(F.try_parse_url(url, F.lit("PATH"))), F.lit("/"))
+
+    def part(name: str, loose: str) -> Column:
+        found = F.nullif(F.regexp_extract(url, loose, 1), F.lit(""))
+        return F.lower(F.coalesce(F.try_parse_url(url, F.lit(name)), found))
+
+    host = part("HOST", LOOSE_HOST)
+    path = F.ltrim(part("PATH", LOOSE_PATH), F.lit("/"))
     parts = F.struct(
         host.alias("host"),
         F.split(host, r"\.").alias("labels"),
@@ -75,7 +83,7 @@ def filter_urls(
     ``entries`` has ``rule`` (a host, a domain, or either with a path),
     ``action`` ("block", "allow" or "remove") and ``listed_at``.  The longest
     rule in force at the fetch time decides; without one, or when the URL or
-    the time is null or cannot be parsed, nothing is blocked and the rule is
+    the time is null or the URL has no host, nothing is blocked and the rule is
     null.  Equal URLs fetched at one time are judged once and repeated rows
     stay.  Columns named like a result are replaced.
     """

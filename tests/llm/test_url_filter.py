@@ -73,3 +73,9 @@ def test_greatest_action_wins_at_one_time(spark):
 def test_empty_tables(spark):
     assert judged(spark, [], [("a.example", "block", 1)]) == []
     assert judged(spark, [("http://a.example", 2)], []) == [(False, None)]
+
+
+def test_urls_that_are_not_strictly_valid_are_judged(spark):
+    entries = [("bad.example", "block", 0), ("a_b.example", "block", 0), ("bücher.example/x", "block", 0)]
+    urls = ["http://bad.example/a b", "http://u@bad.example:80/a|b?c", "http://a_b.example/", "http://bücher.example/x/y"]
+    assert all(blocked for blocked, _ in judged(spark, [(url, 1) for url in urls], entries))
