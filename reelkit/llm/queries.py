@@ -15,6 +15,7 @@ from ..sources.readers import read_table
 from . import (
     byte_bpe,
     decontamination,
+    language_id,
     line_dedup,
     lm_scoring,
     ngram_join,
@@ -146,3 +147,17 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = line_dedup.find_duplicate_lines(docs)
     return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones.
+
+    ``held_out`` marks the third that the network never saw.
+    """
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"), "lang", "text"
+    )
+    known = docs.where(~F.coalesce("held_out", F.lit(False)))
+    net = language_id.train_network(language_id.sample_passages(known, "lang"))
+    found = language_id.predict_languages(docs.drop("lang"), net)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
