@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..sources.readers import read_table
 from . import (
     byte_bpe,
+    collocations,
     decontamination,
     language_id,
     line_dedup,
@@ -161,3 +162,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = language_id.train_network(language_id.sample_passages(known, "lang"))
     found = language_id.predict_languages(docs.drop("lang"), net)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 closest phrases of every language of the documents."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
