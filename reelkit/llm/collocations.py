@@ -32,7 +32,7 @@ from ..session import scratch_path
 
 MAX_WORDS = 4
 #: Bytes of text whose suffixes are folded at a time.
-RUN_BYTES = 12_000_000
+RUN_BYTES = 8_000_000
 #: Suffixes that a receiving task should hold at a time.
 BUCKET = 1_000_000
 #: Leading words are split further at this share of all suffixes at the latest: this bounds their number.
