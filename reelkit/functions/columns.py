@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# Unix seconds: one to ten digits.
+SECONDS_PATTERN = r"^[0-9]{1,10}\z"
 
 # The ten valid star ratings, half steps from 0.5 to 5.0.
 HALF_STARS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
@@ -41,6 +43,15 @@ def decimal_or_null(c) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def seconds_or_null(c) -> Column:
+    """The Unix seconds written in text ``c`` as one to ten digits, or null.
+
+    Blanks around the digits are allowed.
+    """
+    t = F.trim(_col(c))
+    return F.when(t.rlike(SECONDS_PATTERN), t.try_cast("bigint"))
+
+
 def is_half_star(c) -> Column:
     """True when ``c`` is one of the ten half-step star ratings, else false."""
     return F.coalesce(_col(c).isin(HALF_STARS), F.lit(False))
