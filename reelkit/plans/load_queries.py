@@ -1,8 +1,8 @@
 """Typed loads of the raw sources in a folder of tables.
 
 ``load_*`` publish the load (valid and quarantined rows, one Parquet table
-partitioned by outcome, in a fresh folder under the session's checkpoint
-folder, replacing nothing else) and return the published valid rows.  The
+partitioned by outcome, under the session's checkpoint folder, replacing the
+previous load of the same tables) and return the published valid rows.  The
 ``*_quarantine`` functions return the rows a load sets aside, with reasons.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
+from ..functions.columns import seconds_or_null
+from ..session import table_path
 from ..sources import loaders
 from ..sources.readers import read_table
 
@@ -27,36 +28,36 @@ def rating_log_load(spark: SparkSession, tables_dir: str) -> loaders.Load:
     return loaders.load_rating_log(read_table(spark, tables_dir, "rating_log"))
 
 
+def timed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rating-log rows whose ``ts`` is in Unix seconds, as a number."""
+    ratings = rating_log_load(spark, tables_dir).valid
+    return ratings.withColumn("ts", seconds_or_null("ts")).where("ts is not null")
+
+
 def reviews_load(spark: SparkSession, tables_dir: str) -> loaders.Load:
     return loaders.load_reviews(
         read_table(spark, tables_dir, "review_train"), read_table(spark, tables_dir, "review_test")
     )
 
 
-def _publish(spark: SparkSession, load: loaders.Load, label: str) -> DataFrame:
-    out_dir = scratch_path(spark, label)
-    load.write(out_dir)
-    return loaders.published_valid(load, out_dir)
-
-
 def load_film_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published half-star ratings: ``item_id, user_id, rating``."""
-    return _publish(spark, film_ratings_load(spark, tables_dir), "film-ratings-load")
+    return film_ratings_load(spark, tables_dir).replace(table_path(spark, "film-ratings-load", tables_dir))
 
 
 def load_film_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published catalog rows with integer ids: ``item_id, title, genres``."""
-    return _publish(spark, film_list_load(spark, tables_dir), "film-list-load")
+    return film_list_load(spark, tables_dir).replace(table_path(spark, "film-list-load", tables_dir))
 
 
 def load_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published typed rating-log rows: ``user_id, item_id, rating, ts``."""
-    return _publish(spark, rating_log_load(spark, tables_dir), "rating-log-load")
+    return rating_log_load(spark, tables_dir).replace(table_path(spark, "rating-log-load", tables_dir))
 
 
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published reviews of both sets: ``source, id, sentiment, review``."""
-    return _publish(spark, reviews_load(spark, tables_dir), "reviews-load")
+    return reviews_load(spark, tables_dir).replace(table_path(spark, "reviews-load", tables_dir))
 
 
 def film_ratings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

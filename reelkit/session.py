@@ -7,6 +7,7 @@ temporary folder would vanish with the executor that wrote it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/reelkit-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def table_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint root of table ``name`` made from ``source``.
+
+    It is the same in every run, so a run replaces what the last one wrote.
+    """
+    return f"{checkpoint_root(spark)}/reelkit-{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, required: bool = True) -> None:
     """Make ``DataFrame.checkpoint`` (and ML checkpoints) use the shared folder.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import decimal_or_null, int32_or_null, is_half_star
+from . import tables
 
 
 @dataclass(frozen=True)
@@ -37,34 +38,43 @@ class Load:
             *self.quarantine_columns, "reason"
         )
 
-    def write(self, out_dir: str) -> None:
-        """Publish valid and quarantined rows under ``out_dir`` in one pass.
+    @property
+    def by_outcome(self) -> DataFrame:
+        """All rows with their ``outcome``, ``valid`` or ``quarantine``.
 
-        The result is one Parquet table partitioned by ``outcome``
-        (``valid`` or ``quarantine``), replacing any previous load there.  The
-        original text columns (``raw_*``) are kept for quarantined rows only.
+        The original text columns (``raw_*``) are kept for quarantined rows only.
         """
         rejected = F.col("reason").isNotNull()
         cols = [
             F.when(rejected, F.col(c)).alias(c) if c.startswith("raw_") else F.col(c)
             for c in self.annotated.columns
         ]
-        (
-            self.annotated.select(
-                *cols,
-                F.when(rejected, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
-            )
-            .write.mode("overwrite")
-            .partitionBy("outcome")
-            .parquet(out_dir)
-        )
+        outcome = F.when(rejected, F.lit("quarantine")).otherwise(F.lit("valid"))
+        return self.annotated.select(*cols, outcome.alias("outcome"))
+
+    def write(self, out_dir: str) -> None:
+        """Publish valid and quarantined rows under ``out_dir`` in one pass.
+
+        The result is one Parquet table partitioned by ``outcome``, replacing any
+        previous load there.
+        """
+        self.by_outcome.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+
+    def replace(self, folder: str) -> DataFrame:
+        """Replace the load in ``folder``, readable throughout, and return its valid rows."""
+        tables.replace_table(self.by_outcome, folder, ("outcome",))
+        published = tables.read_replaced(self.annotated.sparkSession, folder, _stored_schema(self))
+        return published.where(F.col("outcome") == "valid").select(*self.valid_columns)
+
+
+def _stored_schema(load: Load) -> T.StructType:
+    # A load without rows leaves no file to infer a schema from.
+    return T.StructType([*load.annotated.schema, T.StructField("outcome", T.StringType())])
 
 
 def published_valid(load: Load, out_dir: str) -> DataFrame:
     """Valid rows of a load published with ``Load.write`` under ``out_dir``."""
-    # A load without rows leaves no file to infer a schema from.
-    schema = T.StructType([*load.annotated.schema, T.StructField("outcome", T.StringType())])
-    table = load.annotated.sparkSession.read.schema(schema).parquet(out_dir)
+    table = load.annotated.sparkSession.read.schema(_stored_schema(load)).parquet(out_dir)
     return table.where(F.col("outcome") == "valid").select(*load.valid_columns)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkit.plans import candidate_queries as cq
 from reelkit.plans import load_queries as ld
+from reelkit.session import table_path
 from reelkit.sources import loaders, readers, schemas, sinks
 
 from .conftest import duck, normalise, spark_rows, tables_dir
@@ -183,3 +184,18 @@ def test_load_of_an_empty_table(spark, scratch):
     load.write(os.path.join(scratch, "load"))
     valid = loaders.published_valid(load, os.path.join(scratch, "load"))
     assert (valid.count(), valid.columns) == (0, ["user_id", "item_id", "rating", "ts"])
+
+
+def test_load_replaces_the_previous_one(spark, scratch):
+    """A second load of the same folder takes the place of the first."""
+    # Made-up ratings; the second load finds one more row.
+    rows = spark.createDataFrame([(1, 2, 3.5)], schemas.FILM_RATINGS)
+    rows.write.parquet(f"{scratch}/film_ratings.parquet")
+    first = ld.load_film_ratings(spark, scratch)
+    assert first.count() == 1
+    rows.write.mode("append").parquet(f"{scratch}/film_ratings.parquet")
+    assert ld.load_film_ratings(spark, scratch).count() == 2
+    # Readers of the first load can finish.
+    assert first.count() == 1
+    folder = table_path(spark, "film-ratings-load", scratch)
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["_current", "copy-a", "copy-b"]
