@@ -1,11 +1,12 @@
-"""Film documents and genre trends over a folder of tables."""
+"""Film documents, genre trends and the audit of the sources over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import profiles, trends
+from ..operators import audit, profiles, trends
 from ..session import table_path
+from ..sources import schemas
 from ..sources.readers import read_table
 from ..sources.tables import read_replaced, replace_table
 from .load_queries import film_list_load, film_ratings_load, timed_ratings
@@ -31,3 +32,8 @@ def film_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def genre_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings of every genre in every month: ``month, genre, ratings, raters, mean_rating``."""
     return trends.genre_trends(timed_ratings(spark, tables_dir), film_list_load(spark, tables_dir).valid)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated, invalid, unknown and contradictory rows of every source."""
+    return audit.source_audit({name: read_table(spark, tables_dir, name) for name in schemas.BY_TABLE})

@@ -26,6 +26,13 @@ def test_profiles_match_sql(spark, scratch, scale):
     assert expected and normalise(spark_rows(got)) == normalise(expected)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_audit_matches_sql(spark, scale):
+    folder = tables_dir(scale)
+    got = normalise(spark_rows(film_queries.source_audit(spark, folder)))
+    assert len(got) == 8 and got == normalise(duck(_sql("source_audit"), folder))
+
+
 def test_profiles_of_made_up_films(spark, scratch):
     tables = {
         "film_meta": [(1, None, "D", None, None, None, None), (2, "Own", None, "", None, None, None)],
