@@ -36,30 +36,32 @@ def _hadoop(spark, path: str):
 def write_report_csv(df: DataFrame, out_dir: str, name: str, order_by: list[Column]) -> str:
     """Write ``df`` sorted by ``order_by`` as the single file ``out_dir/name.csv``.
 
-    Reports are small (bounded by their leaderboard size), so the rows are
-    gathered into one partition, sorted there and written by one task into a
-    staging folder.  The part file then replaces any earlier ``name.csv`` in
-    one rename, and the staging folder, which this call created, is removed:
-    no part files or staging folders are left behind.
+    A report has few rows as a rule, but ties can make it long.  So the rows are
+    sorted by ranges, in parallel, into a staging folder, and the sorted parts
+    are appended to one file, a buffer at a time.  It then replaces any earlier
+    ``name.csv`` in one rename, and the staging folder, which this call created,
+    is removed: no part files or staging folders are left behind.
     """
     spark = df.sparkSession
     staging = f"{out_dir.rstrip('/')}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     target = f"{out_dir.rstrip('/')}/{name}.csv"
-    _csv_writer(df.repartition(1).sortWithinPartitions(*order_by), header=False).csv(staging)
+    _csv_writer(df.orderBy(*order_by), header=False).csv(staging)
 
     jvm, conf, jstaging, fs = _hadoop(spark, staging)
-    parts = [
-        st.getPath()
-        for st in fs.listStatus(jstaging)
-        if st.getPath().getName().startswith("part-")
-    ]
+    # Part files are numbered in the order of their ranges.
+    parts = sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(jstaging)
+        if status.getPath().getName().startswith("part-")
+    )
     jtarget = jvm.org.apache.hadoop.fs.Path(target)
-    if parts:
-        source = parts[0]
-    else:
-        # An empty report still publishes an (empty) file.
-        source = jvm.org.apache.hadoop.fs.Path(f"{staging}/empty.csv")
-        fs.create(source, True).close()
+    source = jvm.org.apache.hadoop.fs.Path(f"{staging}/whole.csv")
+    whole = fs.create(source, True)
+    for part in parts:
+        rows = fs.open(jvm.org.apache.hadoop.fs.Path(jstaging, part))
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(rows, whole, conf, False)
+        rows.close()
+    whole.close()
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jtarget.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
