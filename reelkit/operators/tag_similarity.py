@@ -30,6 +30,8 @@ from ..session import ensure_checkpoint_dir
 
 # Relative slack on the prefix bound so rounding can only add candidates.
 _PREFIX_SLACK = 1e-9
+# Items of a tag that one task compares with each other, or with as many more.
+TAG_BLOCK = 4096
 
 
 def item_tag_vectors(links: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def _prefix_entries(entries: DataFrame, bound: float) -> DataFrame:
         .repartition(parts, "item_id")
         .withColumn("rest", F.sum(F.col("unit") * F.col("unit")).over(suffix))
         .where(F.col("rest") > limit)
-        .select("item_id", "tag_id", "rest")
+        .select("item_id", "tag_id", "rest", F.ceil(F.col("freq") / TAG_BLOCK).cast("int").alias("blocks"))
     )
 
 
@@ -90,15 +92,27 @@ def _candidates(prefix: DataFrame, bound: float) -> DataFrame:
     """Distinct item pairs ``a < b`` that share a prefix tag and can reach cosine ``bound``.
 
     From the first shared tag on, the cosine is at most the product of the
-    lengths of what is left of both vectors.
+    lengths of what is left of both vectors.  The items of a common tag are cut
+    into blocks, and every pair of blocks is a join key of its own, so its pairs
+    are spread over many tasks.
     """
-    left = prefix.select(F.col("item_id").alias("a"), "tag_id", F.col("rest").alias("rest_a"))
-    right = prefix.select(F.col("item_id").alias("b"), "tag_id", F.col("rest").alias("rest_b"))
-    reachable = F.col("rest_a") * F.col("rest_b") > bound * bound * (1.0 - _PREFIX_SLACK)
+    own = F.pmod(F.xxhash64("item_id"), F.col("blocks")).cast("int")
+    placed = prefix.withColumn("own", own)
+    left = placed.select(
+        F.col("item_id").alias("x"), "tag_id", F.col("rest").alias("rest_x"),
+        F.col("own").alias("low"), F.explode(F.expr("sequence(own, blocks - 1)")).alias("high"),
+    )
+    right = placed.select(
+        F.col("item_id").alias("y"), "tag_id", F.col("rest").alias("rest_y"),
+        F.explode(F.expr("sequence(0, own)")).alias("low"), F.col("own").alias("high"),
+    )
+    reachable = F.col("rest_x") * F.col("rest_y") > bound * bound * (1.0 - _PREFIX_SLACK)
+    # Inside a block every pair meets twice, between blocks once.
+    once = (F.col("low") < F.col("high")) | (F.col("x") < F.col("y"))
     return (
-        left.join(right, "tag_id")
-        .where((F.col("a") < F.col("b")) & reachable)
-        .select("a", "b")
+        left.join(right, ["tag_id", "low", "high"])
+        .where(once & reachable)
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
 
