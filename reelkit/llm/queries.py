@@ -60,7 +60,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality_rules.apply_quality_rules(docs).drop("text")
+    judged = quality_rules.apply_quality_rules(docs).drop("text")
+    method = ["n_failed_lines", "lost_share"]
+    return judged.select(*(c for c in judged.columns if c not in method), *method)
 
 
 def token_digests(
