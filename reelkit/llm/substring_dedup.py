@@ -26,6 +26,8 @@ from .word_windows import window_hashes, words
 
 #: A place in the corpus is one integer: a text's number, then this many bits for the word.
 PLACE_BITS = 28
+#: All 64 bits are used, so a place may be a negative number.
+MAX_TEXTS = 1 << (64 - PLACE_BITS)
 PERIOD = 21
 #: Every difference modulo the period occurs between two of these.
 COVER = (0, 1, 4, 14, 16)
@@ -84,12 +86,19 @@ def _place(number: str) -> Column:
     return (F.shiftleft("row_number", PLACE_BITS) + F.col(number)).alias("place")
 
 
+def _within_places(numbers: DataFrame) -> DataFrame:
+    """``numbers`` without ``row_count``; more texts than places can tell apart are an error."""
+    too_many = F.raise_error(F.lit(f"more than {MAX_TEXTS} different texts")).cast("long")
+    number = F.when(F.col("row_count") <= MAX_TEXTS, F.col("row_number")).otherwise(too_many)
+    return numbers.withColumn("row_number", number).drop("row_count")
+
+
 def _repeated(rows: DataFrame, key: str, found: str) -> DataFrame:
     """For each text number, the ``found`` places at which a ``key`` occurs more than once."""
     often = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
     return (
         rows.join(often, key)
-        .groupBy(F.shiftright("place", PLACE_BITS).alias("row_number"))
+        .groupBy(F.shiftrightunsigned("place", PLACE_BITS).alias("row_number"))
         .agg(F.collect_list(F.col("place").bitwiseAND(2**PLACE_BITS - 1)).alias(found))
     )
 
@@ -115,12 +124,13 @@ def remove_repeated_passages(
         F.col(doc_id).alias("doc_id"),
         F.col(text).alias("text"),
         F.xxhash64(text).alias("_hash"),
-        F.xxhash64(text, F.lit(2)).alias("_hash2"),
+        # A hash goes on from that of the column before it, so the text must not come first in both.
+        F.xxhash64(F.lit(2), text).alias("_hash2"),
     )
     folded = rows.groupBy(*key).agg(
         F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied")
     )
-    numbers = checkpointed(number_rows(rows.select(*key).distinct()).drop("row_count"))
+    numbers = checkpointed(_within_places(number_rows(rows.select(*key).distinct())))
 
     def texts(found: DataFrame, *columns: str) -> DataFrame:
         """Folded texts with what was found for their numbers, in one struct ``doc``.
