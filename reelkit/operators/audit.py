@@ -67,7 +67,8 @@ def source_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
     def add(name: str, check: str, counted: DataFrame | None) -> None:
         if counted is not None:
-            found.append(counted.select(F.lit(name).alias("source"), F.lit(check).alias("check"), F.col("n").cast("bigint")))
+            labels = F.lit(name).alias("source"), F.lit(check).alias("check")
+            found.append(counted.select(*labels, F.col("n").cast("bigint")))
 
     for name, rows in tables.items():
         folded = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
