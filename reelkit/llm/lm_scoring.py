@@ -12,22 +12,25 @@ Many word pairs are rare, so a text would be recognised by its own.  Texts are
 therefore dealt into two halves by their hash, and each is scored by models
 counted over the other half.
 
-The models grow with the corpus.  They stay distributed tables, which are joined
-with the word pairs of the texts.
+The models grow with the corpus.  They are never gathered: texts are packed into
+blocks of about a million words, and each block lists its distinct words and word
+pairs once, with their counts.  One shuffle by word or pair adds these up, a second
+returns to every block the sums of the other half for its own entries.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .storage import checkpointed
+from .word_windows import BASE
 
 #: Scripts written without spaces: Thai to Burmese, Khmer, kana and Chinese characters.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff"
@@ -35,10 +38,12 @@ UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 #: Stands before and after every text, so each word is followed as often as it occurs.
 BORDER = np.zeros(1, np.uint64)
-#: Counts of texts outside and inside the target, for each half of the texts.
-KINDS = ("other_0", "target_0", "other_1", "target_1")
-#: Words handled at a time, unless a single text has more.
-STEP = 1 << 20
+#: Words of a block, unless a single text has more.
+BLOCK_WORDS = 1 << 20
+#: A block holds texts of one half.  ``vocabulary`` lists its words in the order of their
+#: hashes; ``places`` says, compressed, which of them each word of its texts is.
+BLOCK = """half int, text_hashes array<long>, wanted array<boolean>, sizes array<long>,
+    n_all long, n_target long, vocabulary array<long>, places binary"""
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -47,120 +52,183 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list]]:
-    """Word hashes of texts that have words, and the value beside each, some texts at a time."""
-    texts, values, size = [], [], 0
+def _block(half: int, texts: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBatch:
+    hashes, wanted, words = zip(*texts)
+    sizes = np.fromiter(map(len, words), np.int64) + 1
+    vocabulary, places = np.unique(
+        np.concatenate([part for text in words for part in (text, BORDER)]), return_inverse=True
+    )
+    columns = {
+        "half": pa.array([half], pa.int32()),
+        "text_hashes": pa.array([hashes], pa.list_(pa.int64())),
+        "wanted": pa.array([wanted], pa.list_(pa.bool_())),
+        "sizes": pa.array([sizes], pa.list_(pa.int64())),
+        "n_all": pa.array([sizes.sum()]),
+        "n_target": pa.array([sizes[np.array(wanted)].sum()]),
+        "vocabulary": pa.array([vocabulary.view(np.int64)], pa.list_(pa.int64())),
+        "places": pa.array([pa.compress(places.astype(np.uint32), "zstd", asbytes=True)]),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of the texts that have words."""
+    held, sizes = ([], []), [0, 0]
     for batch in batches:
-        for text, value in zip(batch.column(0), batch.column(1)):
+        for text, text_hash, wanted in zip(*batch.columns):
             words = word_hashes(text.as_py())
-            if len(words):
-                texts.append(words)
-                values.append(value.as_py())
-                size += len(words)
-            if size >= STEP:
-                yield texts, values
-                texts, values, size = [], [], 0
-    if texts:
-        yield texts, values
-
-
-def _followed(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word with the one before it, borders included, and how many each text has."""
-    words = np.concatenate([part for text in texts for part in (text, BORDER)])
-    # The border that ends a text stands before the next one.
-    return np.concatenate([BORDER, words[:-1]]), words, np.fromiter(map(len, texts), np.int64) + 1
-
-
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns.values()]
-    return pa.RecordBatch.from_arrays(arrays, list(columns))
-
-
-def _by_kind(at: np.ndarray, kinds: list[int], sizes: np.ndarray) -> dict[str, np.ndarray]:
-    """How often each number of ``at`` occurs in texts of every kind, a column each."""
-    counts = np.bincount(at * len(KINDS) + np.repeat(kinds, sizes), minlength=(at.max() + 1) * len(KINDS))
-    return dict(zip(KINDS, counts.reshape(-1, len(KINDS)).T.copy(), strict=True))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts, kinds in _texts(batches):
-        _, words, sizes = _followed(texts)
-        seen, at = np.unique(words, return_inverse=True)
-        yield _batch(word=seen, **_by_kind(at, kinds, sizes))
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts, kinds in _texts(batches):
-        before, words, sizes = _followed(texts)
-        _, first, at = np.unique(pair_keys(before, words), return_index=True, return_inverse=True)
-        yield _batch(before=before[first], word=words[first], **_by_kind(at, kinds, sizes))
-
+            if not len(words):
+                continue
+            half = text_hash.as_py() % 2
+            held[half].append((text_hash.as_py(), wanted.as_py(), words))
+            sizes[half] += len(words)
+            if sizes[half] >= BLOCK_WORDS:
+                yield _block(half, held[half])
+                held[half].clear()
+                sizes[half] = 0
+    for half, texts in enumerate(held):
+        if texts:
+            yield _block(half, texts)
+
+
+class Entries:
+    """The distinct words and word pairs of the block in row ``i`` of ``blocks``.
+
+    Entries are numbered, words first.  ``word``, ``before`` and ``pair`` hold, for
+    every word of the texts, the number of its own entry, that of the word before it
+    and that of the two together.
+    """
 
-def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts, hashes in _texts(batches):
-        before, words, sizes = _followed(texts)
-        yield _batch(
-            text_hash=np.repeat(np.array(hashes, np.int64), sizes),
-            n_tokens=np.repeat(sizes - 1, sizes),
-            pair=pair_keys(before, words),
+    def __init__(self, blocks: pa.RecordBatch | pa.Table, i: int):
+        def values(name: str) -> np.ndarray:
+            return blocks.column(name)[i].values.to_numpy(zero_copy_only=False)
+
+        self.text_hashes, self.sizes = values("text_hashes"), values("sizes")
+        self.wanted = np.repeat(values("wanted"), self.sizes)
+        vocabulary = values("vocabulary").view(np.uint64)
+        places = pa.decompress(blocks.column("places")[i].as_buffer(), 4 * len(self.wanted), "zstd")
+        self.word = np.frombuffer(places, np.uint32).astype(np.int64)
+        # The border that ends a text stands before the next one; it is the smallest hash.
+        self.before = np.concatenate([[0], self.word[:-1]])
+        scale = np.uint64(BASE)
+        both = (vocabulary[self.before] * scale + vocabulary[self.word]) * scale
+        pairs, at = np.unique(both, return_inverse=True)
+        self.pair = at + len(vocabulary)
+        self.keys = np.concatenate([vocabulary, pairs])
+
+    def counts(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each entry occurs among the ``chosen`` words."""
+        both = np.concatenate([self.word[chosen], self.pair[chosen]])
+        return np.bincount(both, minlength=len(self.keys))
+
+
+def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(len(batch)):
+            of = Entries(batch, i)
+            n = len(of.keys)
+            columns = {
+                "entry": of.keys.view(np.int64),
+                "block": np.full(n, batch.column("block")[i].as_py()),
+                "number": np.arange(n, dtype=np.int32),
+                "half": np.full(n, batch.column("half")[i].as_py(), np.int32),
+                "n_all": of.counts(),
+                "n_target": of.counts(of.wanted),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _scorer(totals: dict[int, tuple[int, int]], vocabulary: int, strength: float) -> Callable:
+    """A function that scores the texts of a block by the other half's counts of its entries."""
+
+    def score(counts: pa.Table, blocks: pa.Table) -> pa.Table:
+        of = Entries(blocks, 0)
+        n_all, n_target = totals.get(1 - blocks.column("half")[0].as_py(), (0, 0))
+
+        def log_chances(name: str, scale: float) -> np.ndarray:
+            seen = np.zeros(len(of.keys))
+            seen[counts.column("number").to_numpy()] = counts.column(name).to_numpy() * scale
+            alone = (seen[of.word] + strength / vocabulary) / (n_target + strength)
+            return np.log2((seen[of.pair] + strength * alone) / (seen[of.before] + strength))
+
+        corpus = log_chances("n_all", n_target / n_all if n_all else 0.0)
+        differences = corpus - log_chances("n_target", 1.0)
+        starts = np.cumsum(of.sizes) - of.sizes
+        return pa.table(
+            {
+                "text_hash": of.text_hashes,
+                "n_tokens": of.sizes - 1,
+                "loss_difference": np.add.reduceat(differences, starts) / of.sizes,
+            }
         )
 
+    return score
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One number for each pair of word hashes, as ``_pair_key`` computes it."""
-    return ((before << np.uint64(21)) | (before >> np.uint64(43))) ^ words
-
-
-def _pair_key() -> Column:
-    return F.expr("(shiftleft(before, 21) | shiftrightunsigned(before, 43)) ^ word")
-
-
-def _half(text: str) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
-
-def loss_differences(
+def text_scores(
     docs: DataFrame, is_target: str, text: str = "text", strength: float = 50.0
 ) -> DataFrame:
-    """``pair``, ``for_0`` and ``for_1``, for all words that follow each other in ``docs``.
+    """``text_hash``, ``n_tokens`` and ``loss_difference`` of every distinct text with words.
 
-    The differences say by how many bits the target model's loss exceeds the
-    background's, for texts of either half.  A pair is smoothed by its second
-    word, and that by equal chances, as if these had been seen ``strength`` times.
+    A pair is smoothed by its second word, and that by equal chances, as if these
+    had been seen ``strength`` times.  The hash is ``xxhash64``.
     """
-    wanted = F.coalesce(is_target, F.lit(False)).cast("int")
-    rows = docs.select(text, (_half(text) * 2 + wanted).alias("kind"))
-    sums = [F.sum(kind).alias(kind) for kind in KINDS]
-    counts = ", ".join(f"{kind} long" for kind in KINDS)
-    words = checkpointed(rows.mapInArrow(_count_words, f"word long, {counts}").groupBy("word").agg(*sums))
-    totals = words.agg(F.count("word").alias("words"), *sums).first()
-
-    def difference(half: int) -> Column:
-        n_target = totals[f"target_{half}"] or 0
-        n_all = n_target + (totals[f"other_{half}"] or 0)
+    wanted = F.coalesce(is_target, F.lit(False))
+    rows = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"), wanted.alias("wanted"))
+    # Numbered before they are written, so a block keeps its number when a task runs again.
+    blocks = checkpointed(
+        rows.mapInArrow(_pack_texts, BLOCK).withColumn("block", F.monotonically_increasing_id())
+    )
+    halves = blocks.groupBy("half").agg(F.sum("n_all"), F.sum("n_target")).collect()
+    totals = {half: (n_all, n_target) for half, n_all, n_target in halves}
+    vocabulary = blocks.select(F.explode("vocabulary")).distinct().count()
 
-        def log_chance(of, scale: float) -> Column:
-            alone = (of("word_") * scale + strength / max(totals["words"], 1)) / (n_target + strength)
-            return F.log2((of("") * scale + strength * alone) / (of("before_") * scale + strength))
+    # An entry has at most one row a block, however common it is.
+    everywhere = Window.partitionBy("entry")
 
-        def target(level: str) -> Column:
-            return F.col(f"{level}target_{half}")
+    def in_other_half(name: str) -> Column:
+        first, second = (
+            F.sum(F.when(F.col("half") == half, F.col(name)).otherwise(0)).over(everywhere)
+            for half in (0, 1)
+        )
+        return F.when(F.col("half") == 0, second).otherwise(first).alias(name)
 
-        def everything(level: str) -> Column:
-            return target(level) + F.col(f"{level}other_{half}")
+    counts = (
+        blocks.mapInArrow(
+            _list_entries, "entry long, block long, number int, half int, n_all long, n_target long"
+        )
+        .select("block", "number", in_other_half("n_all"), in_other_half("n_target"))
+        .where("n_all > 0")
+    )
+    scored = (
+        counts.groupBy("block")
+        .cogroup(blocks.groupBy("block"))
+        .applyInArrow(
+            _scorer(totals, vocabulary, strength),
+            "text_hash long, n_tokens long, loss_difference double",
+        )
+    )
+    # Equal texts are counted each and have one score.
+    return scored.groupBy("text_hash").agg(
+        F.max("n_tokens").alias("n_tokens"), F.min("loss_difference").alias("loss_difference")
+    )
 
-        return log_chance(everything, n_target / n_all if n_all else 0.0) - log_chance(target, 1.0)
 
-    def named(level: str) -> DataFrame:
-        return words.toDF(level, *(f"{level}_{kind}" for kind in KINDS))
+def with_scores(docs: DataFrame, scores: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the ``n_tokens`` and ``loss_difference`` that ``text_scores`` gives its texts.
 
-    pairs = rows.mapInArrow(_count_pairs, f"before long, word long, {counts}")
+    Texts without words, null or blank, have no tokens and a null score.  Columns
+    named like a result are replaced.
+    """
+    # Written first, so that the join can split the rows of a very common text.
+    found = checkpointed(scores.toDF("_scored_hash", "_n_tokens", "_loss_difference"))
     return (
-        pairs.groupBy("before", "word")
-        .agg(*sums)
-        .join(named("word"), "word")
-        .join(named("before"), "before")
-        .select(_pair_key().alias("pair"), difference(1).alias("for_0"), difference(0).alias("for_1"))
+        docs.drop("n_tokens", "loss_difference")
+        .withColumn("_text_hash", F.xxhash64(text))
+        .join(found, F.col("_text_hash") == F.col("_scored_hash"), "left")
+        .withColumn("n_tokens", F.coalesce("_n_tokens", F.lit(0).cast("long")))
+        .withColumn("loss_difference", F.col("_loss_difference"))
+        .drop("_text_hash", *found.columns)
     )
 
 
@@ -175,21 +243,4 @@ def score_by_target(
     word in the mean.  Texts without words, null or blank, have a null score.
     Columns named like a result are replaced.
     """
-    differences = loss_differences(docs, is_target, text, strength)
-    listed = docs.select(text, F.xxhash64(text)).mapInArrow(
-        _list_pairs, "text_hash long, n_tokens long, pair long"
-    )
-    own = F.when(F.pmod("text_hash", F.lit(2)) == 0, F.col("for_0")).otherwise(F.col("for_1"))
-    # Equal texts are one group, and have the same mean as one of them.
-    scores = (
-        listed.join(differences, "pair")
-        .groupBy(F.col("text_hash").alias("_hash"))
-        .agg(F.max("n_tokens").alias("_n"), F.avg(own).alias("loss_difference"))
-    )
-    return (
-        docs.drop("n_tokens", "loss_difference")
-        .withColumn("_text_hash", F.xxhash64(text))
-        .join(scores, F.col("_text_hash") == F.col("_hash"), "left")
-        .withColumn("n_tokens", F.coalesce("_n", F.lit(0).cast("long")))
-        .drop("_text_hash", "_hash", "_n")
-    )
+    return with_scores(docs, text_scores(docs, is_target, text, strength), text)

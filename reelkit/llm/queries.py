@@ -141,7 +141,8 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     # Labels grow with the documents, so they are not broadcast at any size.
     labelled = docs.join(good.hint("merge"), "doc_id", "left")
-    scored = lm_scoring.score_by_target(labelled, "is_good")
+    # The scores join the table as read: only hashes of its texts travel.
+    scored = lm_scoring.with_scores(docs, lm_scoring.text_scores(labelled, "is_good"))
     return scored.select("doc_id", "n_tokens", "loss_difference")
 
 

@@ -77,3 +77,9 @@ def test_null_empty_and_unlabelled(make_docs, odd_texts):
             assert r.n_tokens == len((r.text or "").split())
         assert r.loss_difference == (pytest.approx(0, abs=1e-5) if (r.text or "").strip() else None)
     assert score_by_target(docs.limit(0), "wanted").count() == 0
+
+
+def test_a_single_text_meets_no_counts_but_its_own(make_docs):
+    docs = make_docs(["one text alone"]).withColumn("wanted", F.lit(True))
+    (row,) = score_by_target(docs, "wanted").collect()
+    assert (row.n_tokens, row.loss_difference) == (3, pytest.approx(0))
