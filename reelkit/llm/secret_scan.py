@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -116,10 +118,13 @@ def scanner(window: int, classes: tuple[CharacterClass, ...], allowed: tuple[str
     def scan(text: str | None) -> tuple[list[tuple[str, int, int]]]:
         text = text or ""
         found = known_formats(text)
-        known = list(found)
+        # Of all known spans up to a start, the one that reaches furthest covers most.
+        known = sorted((start, end) for _, start, end in found)
+        starts = [start for start, _ in known]
+        reach = [0, *accumulate((end for _, end in known), max)]
         for m in CANDIDATE.finditer(text):
             for kind, start, end in random_spans(m[0], m.start()):
-                if not any(s <= start and end <= e for _, s, e in known):
+                if reach[bisect_right(starts, start)] < end:
                     found.append((kind, start, end))
         return (sorted(found, key=lambda x: (x[1], KINDS.index(x[0]))),)
 

@@ -80,3 +80,11 @@ def test_letters_of_one_case_with_digits(make_docs):
     rows = sorted(find_secrets(make_docs(texts)).collect(), key=lambda r: r.doc_id)
     assert all(r.secret_spans for r in rows[:101])
     assert [spans(r) for r in rows[101:]] == [[], []]
+
+
+def test_long_text_of_hexadecimal_lines(make_docs):
+    # Invented digests: every line is a known format, and random as well.
+    rng = random.Random(4)
+    lines = ["%064x" % (rng.getrandbits(256) | 1 << 255) for _ in range(60_000)]
+    (row,) = find_secrets(make_docs(["\n".join(lines)])).collect()
+    assert spans(row) == [("hex", 65 * i, 65 * i + 64) for i in range(len(lines))]
