@@ -8,19 +8,19 @@ of its text with those lines.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
+import regex
 from pyspark.sql import DataFrame
 
 from .text_udf import with_text_columns
 
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Marks that end or divide a sentence in Latin, Greek, Arabic, Indic and East Asian scripts.
-SENTENCE_MARKS = re.compile(r"[.!?:;,…·؟،۔।。！？，、]")
-SEPARATORS = re.compile(r"[|»›•→]| [>/-] ")
+#: Marks that end or divide a sentence in any script.  Thai and Lao are written without.
+SENTENCE_MARKS = regex.compile(r"[\p{Terminal_Punctuation}…·\p{Thai}\p{Lao}]")
+SEPARATORS = regex.compile(r"[|»›•→]| [>/-] ")
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = (
     "all rights reserved",

@@ -63,3 +63,12 @@ def test_document_losing_too_much_is_rejected(make_docs):
 
 def test_empty_table(make_docs):
     assert apply_quality_rules(make_docs([])).count() == 0
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["ሰላም ለሁሉም ሰው " * 13 + "ነው።", "བཀྲ་ཤིས བདེ་ལེགས " * 20 + "།", "สวัสดี ชาวโลก " * 20, "မင်္ဂလာပါ ကမ္ဘာ " * 20 + "။"],
+)
+def test_long_lines_of_any_script_pass(line):
+    assert LineRules().failed(line) is None
+    assert LineRules().failed("word " * 40) == "punctuation"
