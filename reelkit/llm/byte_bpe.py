@@ -1,13 +1,12 @@
 """Byte-level BPE encoding and decoding.
 
-A text is cut into overlapping chunks that are split into pre-tokens
-independently of each other.  No pre-token runs from a letter or digit into
-another kind of character, so wherever a word ends, every chunk that covers the
-spot starts a pre-token there, however the chunk itself began: at the first such
-boundary past a chunk's start the chunks resynchronise, and the text is
-stitched from the pieces between those boundaries.  Pieces are encoded
-on their own and their ids joined in order.  Texts of one chunk are encoded
-where they lie; only the chunks of longer ones travel between tasks.
+A long text is cut into overlapping chunks, which are split into pre-tokens in
+parallel.  A chunk may begin inside a pre-token, so its first ones can be wrong.
+But a pre-token depends only on what follows its start: where two neighbours both
+begin one at the same place, they agree from there on.  The text is parted at
+these places, the pieces are encoded on their own and their ids joined in order.
+A run without such a place, however long, stays in one piece.  Texts of one chunk
+are encoded where they lie; only longer ones travel between tasks.
 
 Token ids are stored as little-endian unsigned 32-bit integers in one binary
 value per text.
@@ -16,9 +15,9 @@ value per text.
 from __future__ import annotations
 
 import base64
-import re
 
 import numpy as np
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +27,9 @@ from .text_udf import with_text_columns
 PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: After a letter or digit, before a character that is surely neither.
-BOUNDARY = re.compile(r"(?<=[^\W_])(?=[\x00-/:-@\[-`{-\x7f。，、！？；：「」])")
+PRE_TOKEN = regex.compile(PATTERN)
+#: The pattern looks no further than this past the start of a pre-token, or past its end.
+LOOK_AHEAD = 3
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,32 +47,35 @@ def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def overlapping_chunks(text: str, size: int, overlap: int) -> list[tuple[int, str]]:
-    """Chunks starting every ``size`` characters, each reaching into the next.
+    """Start and text of chunks that begin every ``size`` characters and reach into the next."""
+    return [(start, text[start : start + size + overlap]) for start in range(0, len(text), size)]
 
-    The overlap is at least ``overlap`` characters and long enough to hold a
-    boundary at which both chunks resynchronise.
+
+def meeting_point(chunk: str, size: int) -> int | None:
+    """The first place where ``chunk`` and the next one, ``size`` characters on, both start a pre-token.
+
+    None if there is none in the text they share.  ``size`` is over ``LOOK_AHEAD``.
     """
-    chunks = []
-    for number, start in enumerate(range(0, len(text), size)):
-        boundary = BOUNDARY.search(text, start + size + 1)
-        end = max(boundary.start() + 1, start + size + overlap) if boundary else len(text)
-        chunks.append((number, text[start:end]))
-    return chunks
+    # What ends near the chunk's end could go on in the whole text, and white space is
+    # split by what follows it, so a piece may not end with it.
+    last = len(chunk) - LOOK_AHEAD
+    following = {m.start() for m in PRE_TOKEN.finditer(chunk, size)}
+    own = (m.start() for m in PRE_TOKEN.finditer(chunk))
+    shared = (at for at in own if size <= at <= last and at in following)
+    return next((at for at in shared if not chunk[at - 1].isspace()), None)
 
 
-def own_piece(number: int, chunk: str, size: int) -> str:
-    """The part of a chunk between its resynchronisation and that of the next one."""
-    first = BOUNDARY.search(chunk, 1) if number else None
-    start = first.start() if first else len(chunk) if number else 0
-    following = BOUNDARY.search(chunk, size + 1) if len(chunk) > size else None
-    return chunk[start : following.start() if following else len(chunk)]
+def pieces_between(text: str, cuts: list[int]) -> list[tuple[int, str]]:
+    """Start and text of the parts of ``text`` between ``cuts``, which are in order."""
+    edges = [0, *cuts, len(text)]
+    return [(a, text[a:b]) for a, b in zip(edges, edges[1:])]
 
 
 def encode(
     docs: DataFrame,
     ranks_path: str,
     text: str = "text",
-    chunk_chars: int = 1 << 18,
+    chunk_chars: int = 1 << 15,
     overlap_chars: int = 1 << 8,
 ) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text.
@@ -94,30 +97,35 @@ def encode(
     docs = docs.drop("token_ids")
     length = F.coalesce(F.length(text), F.lit(0))
     short = with_text_columns(docs.where(length <= chunk_chars), text, encoder, "token_ids binary")
-    long = docs.where(length > chunk_chars).withColumn("_digest", F.sha2(text, 256))
-
-    def chunker():
-        return lambda t: (overlapping_chunks(t, chunk_chars, overlap_chars),)
+    digest = F.sha2(text, 256).alias("digest")
+    long = docs.where(length > chunk_chars)
+    texts = long.select(digest, F.col(text).alias("text")).dropDuplicates(["digest"])
 
+    part = "array<struct<start int, text string>>"
     chunks = with_text_columns(
-        long.select("_digest", F.col(text).alias("_text")).dropDuplicates(["_digest"]),
-        "_text",
-        chunker,
-        "chunks array<struct<number int, chunk string>>",
-    ).select("_digest", F.explode("chunks").alias("chunk"))
-
-    def piece_encoder():
-        of = encoder()
-        return lambda c: of(own_piece(c["number"], c["chunk"], chunk_chars))
-
-    pieces = with_text_columns(
-        chunks.repartition("_digest", "chunk.number"), "chunk", piece_encoder, "ids binary"
+        texts, "text", lambda: lambda t: (overlapping_chunks(t, chunk_chars, overlap_chars),), f"parts {part}"
+    ).select("digest", F.inline("parts"))
+    met = with_text_columns(
+        chunks.repartition("digest", "start"),
+        "text",
+        lambda: lambda chunk: (meeting_point(chunk, chunk_chars),),
+        "met int",
     )
-    in_order = F.array_sort(F.collect_list(F.struct("chunk.number", F.hex("ids").alias("ids"))))
-    joined = pieces.groupBy("_digest").agg(
+    # Null where a chunk meets no other; such places are left out.
+    cuts = met.groupBy("digest").agg(F.sort_array(F.collect_set(F.col("start") + F.col("met"))).alias("cuts"))
+    pieces = with_text_columns(
+        texts.join(cuts, "digest").select("digest", F.struct("text", "cuts").alias("whole")),
+        "whole",
+        lambda: lambda whole: (pieces_between(whole["text"], whole["cuts"]),),
+        f"parts {part}",
+    ).select("digest", F.inline("parts"))
+    encoded = with_text_columns(pieces.repartition("digest", "start"), "text", encoder, "ids binary")
+    in_order = F.array_sort(F.collect_list(F.struct("start", F.hex("ids").alias("ids"))))
+    joined = encoded.groupBy("digest").agg(
         F.unhex(F.array_join(F.transform(in_order, lambda p: p["ids"]), "")).alias("token_ids")
     )
-    return short.unionByName(long.join(joined, "_digest").drop("_digest"))
+    rows = long.select(digest, F.struct("*").alias("row")).join(joined, "digest")
+    return short.unionByName(rows.select("row.*", "token_ids"))
 
 
 def decode(rows: DataFrame, ranks_path: str, token_ids: str = "token_ids") -> DataFrame:
