@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,7 +14,7 @@ RESULT = "_text_result"
 
 
 def with_text_columns(
-    rows: DataFrame, column: str, make: Callable[[], Callable], fields: str
+    rows: DataFrame, column: str | Column, make: Callable[[], Callable], fields: str
 ) -> DataFrame:
     """``rows`` with the columns of ``fields`` (DDL) computed from ``column``.
 
@@ -34,5 +34,5 @@ def with_text_columns(
     # Marked non-deterministic so that filters on the results are not pushed
     # below the UDF, which would run it twice.
     udf = F.arrow_udf(run, schema).asNondeterministic()
-    out = rows.withColumn(RESULT, udf(F.col(column)))
+    out = rows.withColumn(RESULT, udf(column))
     return out.withColumns({f.name: F.col(RESULT)[f.name] for f in schema}).drop(RESULT)
