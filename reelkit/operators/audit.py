@@ -71,7 +71,12 @@ def source_audit(tables: dict[str, DataFrame]) -> DataFrame:
             found.append(counted.select(*labels, F.col("n").cast("bigint")))
 
     for name, rows in tables.items():
-        folded = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        # Few rows are equal, so folding them where they are read would only fill memory
+        # with a whole file's rows.  Dealt out by key, they are shuffled once for all counts.
+        # An explicit number of partitions is kept by adaptive execution.
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.repartition(parts, *_KEYS.get(name, rows.columns))
+        folded = dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
         copies = folded.agg(
             F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("different")
         )

@@ -77,3 +77,10 @@ def test_stopped_replacement_leaves_the_old_table(spark, scratch):
     # A table may be made from its own rows.
     replace_table(held.selectExpr("i + 1 as i"), scratch)
     assert spark_rows(read_replaced(spark, scratch, schema)) == [(3,)]
+
+
+def test_audit_deals_rows_out_before_it_folds_them(spark):
+    audit = film_queries.source_audit(spark, tables_dir("sf0.001"))
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    # At least once for each of the eight sources.
+    assert plan.count("REPARTITION_BY_NUM") >= 8
