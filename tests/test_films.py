@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 import pytest
 
+from reelkit.operators import trends
 from reelkit.plans import film_queries
 from reelkit.sources.readers import read_table
 from reelkit.sources.tables import read_replaced, replace_table
@@ -64,6 +66,20 @@ def test_trends_match_sql_in_any_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_trends_keep_the_share_of_a_task_small(spark, monkeypatch):
+    monkeypatch.setattr(trends, "TASK_ROWS", 100)
+    # Made-up ratings of two films by 150 users, in two months.
+    rows = [(film, user, 3.0 + film, 86400 * 31 * month) for film in (0, 1) for user in range(150) for month in (0, 1)]
+    ratings = spark.createDataFrame(rows, "item_id int, user_id int, rating double, ts long")
+    catalog = spark.createDataFrame([(0, "Drama"), (1, "Drama|War"), (1, "War")], "item_id int, genres string")
+    found = trends.genre_trends(ratings, catalog)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    parts = max(6, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"hashpartitioning\(user_id#\d+, {parts}\), REPARTITION_BY_NUM", plan)
+    expected = [(m, *of) for m in ("1970-01", "1970-02") for of in (("Drama", 300, 150, 3.5), ("War", 150, 150, 4.0))]
+    assert sorted(spark_rows(found)) == expected
+
+
 def test_stopped_replacement_leaves_the_old_table(spark, scratch):
     schema = "i long"
     assert read_replaced(spark, scratch, schema).count() == 0
