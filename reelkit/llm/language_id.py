@@ -195,10 +195,12 @@ def predict_languages(docs: DataFrame, net: LanguageNetwork, text: str = "text")
             chances = np.exp(_log_softmax(sums / lengths[:, None])) if len(texts) else sums
             known = np.array([bool(t) for t in texts], bool)
             names = np.array(net.languages, object)[chances.argmax(axis=1)]
+            # Single precision varies with a text's place in the batch; equal texts shall score alike.
+            scores = np.round(chances.max(axis=1), 6)
             yield pa.StructArray.from_arrays(
                 [
                     pa.array(np.where(known, names, NO_LANGUAGE), pa.string()),
-                    pa.array(np.where(known, chances.max(axis=1), 0.0)),
+                    pa.array(np.where(known, scores, 0.0)),
                 ],
                 ["lang_pred", "score"],
             )
