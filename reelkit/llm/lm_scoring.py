@@ -13,9 +13,14 @@ therefore dealt into two halves by their hash, and each is scored by models
 counted over the other half.
 
 The models grow with the corpus.  They are never gathered: texts are packed into
-blocks of about a million words, and each block lists its distinct words and word
-pairs once, with their counts.  One shuffle by word or pair adds these up, a second
-returns to every block the sums of the other half for its own entries.
+blocks of some 1.5 million words, and each block lists its distinct words and word
+pairs once, with their counts.  The list is sorted by hash and cut into the same
+ranges in every block, so a range travels as one compressed row.  One shuffle by range
+adds the counts up, a second returns to every block the sums of the other half for its
+own entries.
+
+Which texts are wanted may stand in another table.  Only hashes of texts meet it: the
+first copy of a text in the blocks counts for all its wanted ones.
 """
 
 from __future__ import annotations
@@ -26,10 +31,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import checkpointed
+from .storage import checkpointed, checkpointed_by
 from .word_windows import BASE
 
 #: Scripts written without spaces: Thai to Burmese, Khmer, kana and Chinese characters.
@@ -39,11 +44,20 @@ WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 #: Stands before and after every text, so each word is followed as often as it occurs.
 BORDER = np.zeros(1, np.uint64)
 #: Words of a block, unless a single text has more.
-BLOCK_WORDS = 1 << 20
-#: A block holds texts of one half.  ``vocabulary`` lists its words in the order of their
-#: hashes; ``places`` says, compressed, which of them each word of its texts is.
-BLOCK = """half int, text_hashes array<long>, wanted array<boolean>, sizes array<long>,
-    n_all long, n_target long, vocabulary array<long>, places binary"""
+BLOCK_WORDS = 3 << 19
+#: Entries of all blocks together whose counts one task adds up, about.
+RANGE_ENTRIES = 1 << 21
+#: A block holds texts of one half.  ``vocabulary`` has the hashes of its ``n_distinct``
+#: words in order; ``places`` says which of them each word of its texts is.
+BLOCK = """half int, text_hashes array<long>, sizes array<long>, n_all long,
+    n_distinct long, vocabulary binary, places binary"""
+#: Bits dropped from the hashes of entries, which travel most.
+SHORTER = np.uint64(8)
+#: The entries of a block in one range of hashes, and how often each occurs in all and in
+#: target texts.
+ENTRIES = "range long, block long, half int, size long, entries binary, counts binary"
+#: The same entries' counts in the other half.  ``n_words`` adds up to the words of all texts.
+ANSWERS = "range long, block long, size long, counts binary, n_words long"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -52,8 +66,30 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
-def _block(half: int, texts: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBatch:
-    hashes, wanted, words = zip(*texts)
+def _packed(values: np.ndarray) -> bytes:
+    """The rows of ``values`` compressed: the first byte of each, then the second, and so on."""
+    columns = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return pa.compress(columns.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, size: int, kind: type, width: int = 1) -> np.ndarray:
+    """``size`` rows of ``width`` numbers from ``_packed``."""
+    n_bytes = np.dtype(kind).itemsize * width
+    columns = np.frombuffer(pa.decompress(packed.as_buffer(), n_bytes * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(columns.reshape(n_bytes, size).T).view(kind)
+
+
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, as the steps between them."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(packed: pa.Scalar, size: int) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, size, np.uint64).ravel(), dtype=np.uint64)
+
+
+def _block(half: int, texts: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    hashes, words = zip(*texts)
     sizes = np.fromiter(map(len, words), np.int64) + 1
     vocabulary, places = np.unique(
         np.concatenate([part for text in words for part in (text, BORDER)]), return_inverse=True
@@ -61,12 +97,11 @@ def _block(half: int, texts: list[tuple[int, bool, np.ndarray]]) -> pa.RecordBat
     columns = {
         "half": pa.array([half], pa.int32()),
         "text_hashes": pa.array([hashes], pa.list_(pa.int64())),
-        "wanted": pa.array([wanted], pa.list_(pa.bool_())),
         "sizes": pa.array([sizes], pa.list_(pa.int64())),
         "n_all": pa.array([sizes.sum()]),
-        "n_target": pa.array([sizes[np.array(wanted)].sum()]),
-        "vocabulary": pa.array([vocabulary.view(np.int64)], pa.list_(pa.int64())),
-        "places": pa.array([pa.compress(places.astype(np.uint32), "zstd", asbytes=True)]),
+        "n_distinct": pa.array([len(vocabulary)]),
+        "vocabulary": pa.array([_packed_hashes(vocabulary)]),
+        "places": pa.array([_packed(places.astype(np.uint32))]),
     }
     return pa.RecordBatch.from_pydict(columns)
 
@@ -75,12 +110,12 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of the texts that have words."""
     held, sizes = ([], []), [0, 0]
     for batch in batches:
-        for text, text_hash, wanted in zip(*batch.columns):
+        for text, text_hash in zip(*batch.columns):
             words = word_hashes(text.as_py())
             if not len(words):
                 continue
             half = text_hash.as_py() % 2
-            held[half].append((text_hash.as_py(), wanted.as_py(), words))
+            held[half].append((text_hash.as_py(), words))
             sizes[half] += len(words)
             if sizes[half] >= BLOCK_WORDS:
                 yield _block(half, held[half])
@@ -96,7 +131,8 @@ class Entries:
 
     Entries are numbered, words first.  ``word``, ``before`` and ``pair`` hold, for
     every word of the texts, the number of its own entry, that of the word before it
-    and that of the two together.
+    and that of the two together.  ``order`` sorts the entries by ``keys``, their
+    hashes; those of words are odd, those of pairs even.
     """
 
     def __init__(self, blocks: pa.RecordBatch | pa.Table, i: int):
@@ -104,55 +140,97 @@ class Entries:
             return blocks.column(name)[i].values.to_numpy(zero_copy_only=False)
 
         self.text_hashes, self.sizes = values("text_hashes"), values("sizes")
-        self.wanted = np.repeat(values("wanted"), self.sizes)
-        vocabulary = values("vocabulary").view(np.uint64)
-        places = pa.decompress(blocks.column("places")[i].as_buffer(), 4 * len(self.wanted), "zstd")
-        self.word = np.frombuffer(places, np.uint32).astype(np.int64)
+        n_distinct = blocks.column("n_distinct")[i].as_py()
+        vocabulary = _unpacked_hashes(blocks.column("vocabulary")[i], n_distinct)
+        places = _unpacked(blocks.column("places")[i], self.sizes.sum(), np.uint32)
+        self.word = places.ravel().astype(np.int32)
         # The border that ends a text stands before the next one; it is the smallest hash.
-        self.before = np.concatenate([[0], self.word[:-1]])
-        scale = np.uint64(BASE)
+        self.before = np.concatenate([np.zeros(1, np.int32), self.word[:-1]])
+        scale, odd = np.uint64(BASE), np.uint64(1)
         both = (vocabulary[self.before] * scale + vocabulary[self.word]) * scale
-        pairs, at = np.unique(both, return_inverse=True)
-        self.pair = at + len(vocabulary)
-        self.keys = np.concatenate([vocabulary, pairs])
-
-    def counts(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """How often each entry occurs among the ``chosen`` words."""
-        both = np.concatenate([self.word[chosen], self.pair[chosen]])
-        return np.bincount(both, minlength=len(self.keys))
-
-
-def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            of = Entries(batch, i)
-            n = len(of.keys)
-            columns = {
-                "entry": of.keys.view(np.int64),
-                "block": np.full(n, batch.column("block")[i].as_py()),
-                "number": np.arange(n, dtype=np.int32),
-                "half": np.full(n, batch.column("half")[i].as_py(), np.int32),
-                "n_all": of.counts(),
-                "n_target": of.counts(of.wanted),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+        pairs, at = np.unique((both >> SHORTER) & ~odd, return_inverse=True)
+        self.pair = (at + n_distinct).astype(np.int32)
+        self.keys = np.concatenate([(vocabulary >> SHORTER) | odd, pairs])
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def counts(self, times: np.ndarray) -> np.ndarray:
+        """How often each entry occurs if every text stands there so many ``times``."""
+        times = np.repeat(times, self.sizes)
+        some = times > 0
+        words, pairs = (np.bincount(x[some], times[some], len(self.keys)) for x in (self.word, self.pair))
+        return (words + pairs).astype(np.int64)
+
+
+def _entry_lister(n_ranges: int) -> Callable:
+    """A function that lists the entries of blocks, in ``n_ranges`` ranges of hashes."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.array([(r << 64 - int(SHORTER)) // n_ranges for r in range(n_ranges)], np.uint64)
+        for batch in batches:
+            for i in range(len(batch)):
+                of = Entries(batch, i)
+                keys = of.keys[of.order]
+                once, wanted = np.ones(len(of.sizes), np.int64), np.zeros(len(of.sizes), np.int64)
+                for text in batch.column("wanted")[i].as_py() or ():
+                    wanted[text["number"]] = text["copies"]
+                counts = np.stack([of.counts(once), of.counts(wanted)], axis=1)[of.order]
+                cuts = [*np.searchsorted(keys, starts), len(keys)]
+                block, half = (batch.column(name)[i].as_py() for name in ("block", "half"))
+                rows = [
+                    (r, block, half, b - a, _packed_hashes(keys[a:b]), _packed(counts[a:b]))
+                    for r, (a, b) in enumerate(zip(cuts, cuts[1:]))
+                    if a < b
+                ]
+                names = ["range", "block", "half", "size", "entries", "counts"]
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), kinds)), names)
+
+    return entries
+
+
+def _count_other_half(rows: pa.Table) -> pa.Table:
+    """For the entries of a range, block by block, their counts in the blocks of the other half."""
+    sizes = rows["size"].to_numpy()
+    half = np.repeat(rows["half"].to_numpy(), sizes)
+    keys = np.concatenate(list(map(_unpacked_hashes, rows["entries"], sizes)))
+    counts = np.concatenate([_unpacked(c, n, np.int64, 2) for c, n in zip(rows["counts"], sizes)])
+    distinct, at = np.unique(keys, return_inverse=True)
+    other = np.empty_like(counts)
+    for i in (0, 1):
+        sums = [np.bincount(at[half == h], counts[half == h, i], len(distinct)) for h in (0, 1)]
+        other[:, i] = np.where(half == 0, sums[1][at], sums[0][at])
+    n_words = np.zeros(len(sizes), np.int64)
+    n_words[0] = np.count_nonzero(distinct & np.uint64(1))
+    parts = np.split(other, np.cumsum(sizes)[:-1])
+    return pa.table(
+        {
+            "range": rows["range"],
+            "block": rows["block"],
+            "size": rows["size"],
+            "counts": pa.array(list(map(_packed, parts)), pa.binary()),
+            "n_words": n_words,
+        }
+    )
 
 
 def _scorer(totals: dict[int, tuple[int, int]], vocabulary: int, strength: float) -> Callable:
     """A function that scores the texts of a block by the other half's counts of its entries."""
 
-    def score(counts: pa.Table, blocks: pa.Table) -> pa.Table:
+    def score(answers: pa.Table, blocks: pa.Table) -> pa.Table:
         of = Entries(blocks, 0)
         n_all, n_target = totals.get(1 - blocks.column("half")[0].as_py(), (0, 0))
+        answers = answers.sort_by("range")
+        counts = np.empty((len(of.keys), 2))
+        counts[of.order] = np.concatenate(
+            [_unpacked(c, n.as_py(), np.int64, 2) for c, n in zip(answers["counts"], answers["size"])]
+        )
 
-        def log_chances(name: str, scale: float) -> np.ndarray:
-            seen = np.zeros(len(of.keys))
-            seen[counts.column("number").to_numpy()] = counts.column(name).to_numpy() * scale
+        def log_chances(seen: np.ndarray) -> np.ndarray:
             alone = (seen[of.word] + strength / vocabulary) / (n_target + strength)
             return np.log2((seen[of.pair] + strength * alone) / (seen[of.before] + strength))
 
-        corpus = log_chances("n_all", n_target / n_all if n_all else 0.0)
-        differences = corpus - log_chances("n_target", 1.0)
+        corpus = log_chances(counts[:, 0] * (n_target / n_all if n_all else 0.0))
+        differences = corpus - log_chances(counts[:, 1])
         starts = np.cumsum(of.sizes) - of.sizes
         return pa.table(
             {
@@ -165,43 +243,51 @@ def _scorer(totals: dict[int, tuple[int, int]], vocabulary: int, strength: float
     return score
 
 
+def _wanted_texts(blocks: DataFrame, labels: DataFrame, is_target: str) -> DataFrame:
+    """``block`` and ``number`` of the first copy of each wanted text, its ``size`` and wanted ``copies``."""
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("text_hashes", "sizes")).alias("number", "text"))
+    first = texts.groupBy(F.col("text.text_hashes").alias("text_hash")).agg(
+        F.min(F.struct("block", "number", F.col("text.sizes").alias("size"))).alias("first")
+    )
+    wanted = labels.where(F.col(is_target)).groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    return first.join(wanted, "text_hash").select("first.*", "copies")
+
+
 def text_scores(
-    docs: DataFrame, is_target: str, text: str = "text", strength: float = 50.0
+    docs: DataFrame, labels: DataFrame, is_target: str, text: str = "text", strength: float = 50.0
 ) -> DataFrame:
     """``text_hash``, ``n_tokens`` and ``loss_difference`` of every distinct text with words.
 
-    A pair is smoothed by its second word, and that by equal chances, as if these
-    had been seen ``strength`` times.  The hash is ``xxhash64``.
+    ``labels`` has the ``text_hash`` of every row of ``docs`` that is wanted, and
+    ``is_target``, which is true there.  A pair is smoothed by its second word, and
+    that by equal chances, as if these had been seen ``strength`` times.  The hash is
+    ``xxhash64``.
     """
-    wanted = F.coalesce(is_target, F.lit(False))
-    rows = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"), wanted.alias("wanted"))
+    rows = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     # Numbered before they are written, so a block keeps its number when a task runs again.
-    blocks = checkpointed(
-        rows.mapInArrow(_pack_texts, BLOCK).withColumn("block", F.monotonically_increasing_id())
+    # They are written where their numbers belong, and need not travel again to be scored.
+    blocks = checkpointed_by(
+        rows.mapInArrow(_pack_texts, BLOCK).withColumn("block", F.monotonically_increasing_id()), "block"
     )
-    halves = blocks.groupBy("half").agg(F.sum("n_all"), F.sum("n_target")).collect()
-    totals = {half: (n_all, n_target) for half, n_all, n_target in halves}
-    vocabulary = blocks.select(F.explode("vocabulary")).distinct().count()
-
-    # An entry has at most one row a block, however common it is.
-    everywhere = Window.partitionBy("entry")
-
-    def in_other_half(name: str) -> Column:
-        first, second = (
-            F.sum(F.when(F.col("half") == half, F.col(name)).otherwise(0)).over(everywhere)
-            for half in (0, 1)
-        )
-        return F.when(F.col("half") == 0, second).otherwise(first).alias(name)
-
-    counts = (
-        blocks.mapInArrow(
-            _list_entries, "entry long, block long, number int, half int, n_all long, n_target long"
-        )
-        .select("block", "number", in_other_half("n_all"), in_other_half("n_target"))
-        .where("n_all > 0")
+    wanted = checkpointed(_wanted_texts(blocks, labels, is_target))
+    in_target = wanted.join(blocks.select("block", "half"), "block").groupBy("half")
+    n_target = dict(in_target.agg(F.sum(F.col("size") * F.col("copies"))).collect())
+    n_all = dict(blocks.groupBy("half").agg(F.sum("n_all")).collect())
+    totals = {half: (n, n_target.get(half, 0)) for half, n in n_all.items()}
+    # Each word brings itself and a pair, at most.
+    n_ranges = 1 + 2 * sum(n_all.values()) // RANGE_ENTRIES
+    by_block = wanted.groupBy("block").agg(F.collect_list(F.struct("number", "copies")).alias("wanted"))
+    answers = checkpointed(
+        blocks.join(by_block.hint("merge"), "block", "left")
+        .mapInArrow(_entry_lister(n_ranges), ENTRIES)
+        # Ranges are equal in size, and few rows hold much: an explicit number keeps them apart.
+        .repartition(n_ranges, "range")
+        .groupBy("range")
+        .applyInArrow(_count_other_half, ANSWERS)
     )
+    vocabulary = answers.agg(F.sum("n_words")).first()[0]
     scored = (
-        counts.groupBy("block")
+        answers.groupBy("block")
         .cogroup(blocks.groupBy("block"))
         .applyInArrow(
             _scorer(totals, vocabulary, strength),
@@ -243,4 +329,5 @@ def score_by_target(
     word in the mean.  Texts without words, null or blank, have a null score.
     Columns named like a result are replaced.
     """
-    return with_scores(docs, text_scores(docs, is_target, text, strength), text)
+    labels = docs.select(F.xxhash64(text).alias("text_hash"), F.col(is_target).alias("is_target"))
+    return with_scores(docs, text_scores(docs, labels, "is_target", text, strength), text)

@@ -140,9 +140,10 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_good")).distinct()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     # Labels grow with the documents, so they are not broadcast at any size.
-    labelled = docs.join(good.hint("merge"), "doc_id", "left")
-    # The scores join the table as read: only hashes of its texts travel.
-    scored = lm_scoring.with_scores(docs, lm_scoring.text_scores(labelled, "is_good"))
+    # Labels and scores join hashes of the texts, which travel in their place.
+    hashes = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    labelled = hashes.join(good.hint("merge"), "doc_id")
+    scored = lm_scoring.with_scores(docs, lm_scoring.text_scores(docs, labelled, "is_good"))
     return scored.select("doc_id", "n_tokens", "loss_difference")
 
 

@@ -22,3 +22,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return rows.checkpoint()
+
+
+def checkpointed_by(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` dealt out by ``column`` and written; joins and groups on it leave them in place."""
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # The plan of an adaptive query does not tell how its rows are dealt out.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return checkpointed(rows.repartition(parts, column))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelkit.llm.lm_scoring import score_by_target
+from reelkit.llm.lm_scoring import score_by_target, text_scores
 
 
 def sentence(rng, syllables):
@@ -48,8 +48,11 @@ def plain_losses(texts, vocabulary, strength, scale=1.0):
     return loss, words.total()
 
 
-def test_scores_match_plain_counts(make_docs):
-    texts = ["the cat sat on the mat", "the cat ran", "a dog ran on", "the the the", "a cat", "on a mat", "dog ran"]
+TEXTS = ["the cat sat on the mat", "the cat ran", "a dog ran on", "the the the", "a cat", "on a mat", "dog ran"]
+
+
+@pytest.mark.parametrize("texts", [TEXTS, [*TEXTS, *TEXTS[:4], *TEXTS[1:3]]], ids=["distinct", "copies"])
+def test_scores_match_plain_counts(make_docs, texts):
     docs = make_docs([*texts, None, "", " "]).withColumn("wanted", F.col("doc_id") % 2 == 0)
     halves = {r[0]: r[1] for r in docs.select("doc_id", F.expr("pmod(xxhash64(text), 2)")).collect()}
     vocabulary = len({w for t in texts for w in t.split()}) + 1
@@ -83,3 +86,12 @@ def test_a_single_text_meets_no_counts_but_its_own(make_docs):
     docs = make_docs(["one text alone"]).withColumn("wanted", F.lit(True))
     (row,) = score_by_target(docs, "wanted").collect()
     assert (row.n_tokens, row.loss_difference) == (3, pytest.approx(0))
+
+
+def test_packed_texts_stay_where_they_are_scored(make_docs):
+    docs = make_docs(TEXTS)
+    labels = docs.select(F.xxhash64("text").alias("text_hash"), F.lit(True).alias("wanted"))
+    plan = text_scores(docs, labels, "wanted")._jdf.queryExecution().executedPlan().toString()
+    _, scored, sources = plan.partition("FlatMapCoGroupsInArrow")
+    # Only the counts travel to the texts.
+    assert scored and sources.count("Exchange ") == 1
